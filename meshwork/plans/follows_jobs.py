@@ -15,6 +15,7 @@ from meshwork.operators import sketches
 from meshwork.session import work_dir
 from meshwork.sources.tables import read_table
 from meshwork.sources.text import read_lines, read_tsv, write_ordered_lines, write_tsv
+from meshwork.streaming.daily_merge import merge_all_days
 
 # -- reference SQL (DuckDB, over a view named ``follows``) ---------------------
 
@@ -192,3 +193,21 @@ def approx_follower_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_followed(spark: SparkSession, root: str) -> DataFrame:
     """Accounts receiving at least 0.2% of all follow rows."""
     return sketches.heavy_targets(_edges(spark, root), 0.002)
+
+
+DAILY_FOLLOWER_COUNT_MERGE_SQL = """
+SELECT dst AS id, count(*) AS followers,
+       max(DATE '1970-01-01' + CAST(floor(epoch(arrived_at) / 86400) AS INTEGER)) AS last_batch
+FROM follows GROUP BY dst
+"""
+
+
+def daily_follower_count_merge(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Merge each arrival day's per-account counts into a saved table, in date order.
+
+    With the same ``table_dir`` a second run merges nothing new and leaves the
+    table unchanged.
+    """
+    base = work_dir(spark, "daily-merge")
+    follows = read_table(spark, root, "follows", "dst", "arrived_at")
+    return merge_all_days(spark, follows, table_dir or f"{base}/table", f"{base}/daily")

@@ -49,12 +49,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class RoundStore:
     """Write-once folders of per-round state under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "round", width: int = 5):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = prefix
+        self.width = width
 
     def _round_dir(self, r: int) -> str:
-        return f"{self.root}/round={r:05d}"
+        return f"{self.root}/{self.prefix}={r:0{self.width}d}"
+
+    def numbers(self) -> list[int]:
+        """Numbers of all rounds (or versions) that have a complete folder."""
+        out = []
+        for name in _list_dirs(self.spark, self.root):
+            if name.startswith(self.prefix + "="):
+                n = int(name.split("=", 1)[1])
+                if self.complete_attempt(n) is not None:
+                    out.append(n)
+        return sorted(out)
 
     def complete_attempt(self, r: int) -> str | None:
         base = self._round_dir(r)
