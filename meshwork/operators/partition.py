@@ -27,6 +27,7 @@ from meshwork.operators import adjacency as adj
 from meshwork.sources.rounds import RoundStore
 
 UNASSIGNED = -1
+STATE_SCHEMA = "id BIGINT, neighbors ARRAY<BIGINT>, cluster BIGINT, depth INT"
 
 
 @dataclass(frozen=True)
@@ -101,29 +102,33 @@ def spread(spark: SparkSession, graph: DataFrame, seeds: DataFrame, max_hops: in
                 F.lit(0).cast("int").alias("depth"),
             )
         )
-        store.save(0, frontier0)
+        size = store.save(0, frontier0)
         last = 0
+    else:
+        size = 0 if store.is_empty(last) else 1
     r = last
-    while r < max_hops:
-        frontier = store.load(r)
-        if frontier.limit(1).count() == 0:
-            break
+    while r < max_hops and size > 0:
+        frontier = store.load(r, STATE_SCHEMA)
         offers = (
             frontier.select(F.explode("neighbors").alias("id"), "cluster")
             .groupBy("id")
             .agg(pick("cluster").alias("cluster"))
         )
-        seen = store.load_all(r).select("id")
-        new = offers.join(seen, "id", "left_anti")
+        seen = store.load_all(r, STATE_SCHEMA).select(F.col("id").alias("seen_id"))
+        # The condition also reads the aggregated label, which keeps the optimizer
+        # from moving the anti-join below the aggregation: offers stay partially
+        # aggregated per target before they are shuffled.
+        cond = (offers["id"] == seen["seen_id"]) & offers["cluster"].isNotNull()
+        new = offers.join(seen, cond, "left_anti")
         nxt = new.join(graph, "id", "left").select(
             "id",
             F.coalesce("neighbors", adj.empty_ids()).alias("neighbors"),
             F.col("cluster").cast("bigint").alias("cluster"),
             F.lit(r + 1).cast("int").alias("depth"),
         )
-        store.save(r + 1, nxt)
+        size = store.save(r + 1, nxt)
         r += 1
-    return store.load_all(r).select("id", "cluster", "depth")
+    return store.load_all(r, STATE_SCHEMA).select("id", "cluster", "depth")
 
 
 def prepare_graph(adjacency: DataFrame, partitions: int) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshwork.functions.parsing import trim_blanks
 from meshwork.operators import degrees as deg
 from meshwork.operators import follow_quality as fq
 from meshwork.operators import sketches
@@ -211,3 +212,24 @@ def daily_follower_count_merge(spark: SparkSession, root: str, table_dir: str |
     base = work_dir(spark, "daily-merge")
     follows = read_table(spark, root, "follows", "dst", "arrived_at")
     return merge_all_days(spark, follows, table_dir or f"{base}/table", f"{base}/daily")
+
+
+FOLLOWER_HISTOGRAM_BY_CLIENT_SQL = """
+SELECT client, followers, count(*) AS accounts FROM (
+  SELECT lower(trim(client, chr(32) || chr(9) || chr(13))) AS client, dst, count(*) AS followers
+  FROM follows GROUP BY 1, 2)
+GROUP BY client, followers
+"""
+
+
+def follower_histogram_by_client(spark: SparkSession, root: str) -> DataFrame:
+    """Follower-count distribution per client app.
+
+    Client names are trimmed and lower-cased (``web``, ``Web`` and ``web `` are one
+    app); rows without a client form their own group.  For each app: how many
+    accounts received exactly that many follow rows through it.
+    """
+    follows = read_table(spark, root, "follows", "dst", "client")
+    client = F.lower(trim_blanks("client")).alias("client")
+    per_account = follows.groupBy(client, "dst").agg(F.count(F.lit(1)).alias("followers"))
+    return per_account.groupBy("client", "followers").agg(F.count(F.lit(1)).alias("accounts"))

@@ -16,7 +16,9 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meshwork.session import local_path
 
@@ -84,20 +86,30 @@ class RoundStore:
             r += 1
         return last
 
-    def save(self, r: int, df: DataFrame) -> str:
+    def save(self, r: int, df: DataFrame) -> int:
+        """Write round r and return its row count, measured during the write itself."""
         path = f"{self._round_dir(r)}/attempt-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return int(obs.get["rows"])
 
-    def load(self, r: int) -> DataFrame:
+    def load(self, r: int, schema: StructType | str | None = None) -> DataFrame:
         path = self.complete_attempt(r)
         if path is None:
             raise FileNotFoundError(f"round {r} has no complete folder under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def load_all(self, upto: int) -> DataFrame:
-        frames = [self.load(r) for r in range(upto + 1)]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(path)
+
+    def is_empty(self, r: int) -> bool:
+        return self.load(r).limit(1).count() == 0
+
+    def load_all(self, upto: int, schema: StructType | str | None = None) -> DataFrame:
+        """Rounds 0..upto read as one relation (a single scan over their folders)."""
+        paths = []
+        for r in range(upto + 1):
+            p = self.complete_attempt(r)
+            if p is None:
+                raise FileNotFoundError(f"round {r} has no complete folder under {self.root}")
+            paths.append(p)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
