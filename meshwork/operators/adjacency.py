@@ -40,11 +40,6 @@ def require_non_negative(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def merged(adjacency: DataFrame) -> DataFrame:
-    """One row per declared id with the entries of all its lines."""
-    return adjacency.groupBy("id").agg(F.flatten(F.collect_list("neighbors")).alias("neighbors"))
-
-
 def undeclared_targets(adjacency: DataFrame) -> DataFrame:
     """Ids that occur in lists but never as a line's id, with how often they occur.
 

@@ -6,8 +6,8 @@ seeds at that distance the tie rule picks the smallest or the largest seed id;
 otherwise the vertex stays unassigned (-1).  Labels never change once given.
 
 The job spreads from the frontier only.  Round r holds exactly the vertices
-first reached at distance r, with their neighbour lists attached, so sending
-labels is a map-side ``explode``; offers are reduced per target with partial
+first reached at distance r, with the neighbour list of each of their lines
+attached, so sending labels is a map-side ``explode``; offers are reduced per target with partial
 aggregation (a hub that is offered labels from everywhere costs one row per
 map task), and an anti-join against earlier rounds keeps only new vertices.
 Each round is written as a table (``RoundStore``): that cuts the lineage, and a
@@ -82,27 +82,33 @@ def propagate_once(adjacency: DataFrame, seeds: DataFrame, tie: str = "max") ->
     )
 
 
+def _attach_lines(candidates: DataFrame, graph: DataFrame, depth: int) -> DataFrame:
+    """Newly labelled vertices with the neighbour list of each of their lines.
+
+    A vertex declared on several lines gets one state row per line; an undeclared
+    vertex gets one row with an empty list.  The inner join (rather than an outer
+    one) lets adaptive execution split a key with very many lines on either side.
+    """
+    on_lines = candidates.join(graph, "id").select("id", "neighbors", "cluster")
+    no_line = candidates.join(graph.select("id"), "id", "left_anti").select(
+        "id", adj.empty_ids().alias("neighbors"), "cluster"
+    )
+    return on_lines.unionByName(no_line).select(
+        "id", "neighbors", F.col("cluster").cast("bigint").alias("cluster"), F.lit(depth).cast("int").alias("depth")
+    )
+
+
 def spread(spark: SparkSession, graph: DataFrame, seeds: DataFrame, max_hops: int, tie: str,
            store: RoundStore) -> DataFrame:
     """Labelled vertices (id, cluster, depth) within ``max_hops`` of the seeds.
 
-    ``graph`` has one row per declared id with all its entries.  Rounds already
+    ``graph`` holds the adjacency lines ``(id, neighbors)``.  Rounds already
     complete in ``store`` are reused, so calling this again after a stop resumes.
     """
     pick = _pick(tie)
     last = store.last_complete()
     if last is None:
-        frontier0 = (
-            seeds.select("id", F.col("id").cast("bigint").alias("cluster"))
-            .join(graph, "id", "left")
-            .select(
-                "id",
-                F.coalesce("neighbors", adj.empty_ids()).alias("neighbors"),
-                "cluster",
-                F.lit(0).cast("int").alias("depth"),
-            )
-        )
-        size = store.save(0, frontier0)
+        size = store.save(0, _attach_lines(seeds.select("id", F.col("id").alias("cluster")), graph, 0))
         last = 0
     else:
         size = 0 if store.is_empty(last) else 1
@@ -120,31 +126,22 @@ def spread(spark: SparkSession, graph: DataFrame, seeds: DataFrame, max_hops: in
         # aggregated per target before they are shuffled.
         cond = (offers["id"] == seen["seen_id"]) & offers["cluster"].isNotNull()
         new = offers.join(seen, cond, "left_anti")
-        nxt = new.join(graph, "id", "left").select(
-            "id",
-            F.coalesce("neighbors", adj.empty_ids()).alias("neighbors"),
-            F.col("cluster").cast("bigint").alias("cluster"),
-            F.lit(r + 1).cast("int").alias("depth"),
-        )
-        size = store.save(r + 1, nxt)
+        size = store.save(r + 1, _attach_lines(new, graph, r + 1))
         r += 1
-    return store.load_all(r, STATE_SCHEMA).select("id", "cluster", "depth")
+    # A vertex on several lines has one state row per line, all with one label.
+    return store.load_all(r, STATE_SCHEMA).select("id", "cluster", "depth").distinct()
 
 
-def prepare_graph(adjacency: DataFrame, partitions: int) -> DataFrame:
-    """Merged, id-partitioned and cached graph reused by every round."""
-    return (
-        adj.merged(adj.require_non_negative(adjacency))
-        .repartition(partitions, "id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+def prepare_graph(adjacency: DataFrame) -> DataFrame:
+    """The checked adjacency lines, cached for the rounds (recomputed from the
+    table if an executor holding them is lost)."""
+    return adj.require_non_negative(adjacency).select("id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def assign(spark: SparkSession, adjacency: DataFrame, variant: Variant, state_dir: str,
            seeds: DataFrame | None = None) -> DataFrame:
     """Per-vertex (id, cluster, depth) for one variant; depth is null when unassigned."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graph = prepare_graph(adjacency, partitions)
+    graph = prepare_graph(adjacency)
     if seeds is None:
         seeds = seed_ids(adjacency, variant.seeds, variant.drop_seed_zero)
     try:

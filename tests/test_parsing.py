@@ -28,9 +28,11 @@ def test_strict_double_accepts_finite_decimals(spark):
 
 
 def test_plain_double_text(spark):
-    df = spark.createDataFrame([(16.0,), (-0.5,), (0.0,), (-0.0,), (0.0625,), (1e7,), (123456.25,)], "v DOUBLE")
+    values = [16.0, -0.5, 0.0, -0.0, 0.0625, 1e7, 123456.25, 1e-5, -12345678.5, 0.001, 2.5e-4]
+    df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
     got = [r[0] for r in df.select(plain_double_text("v")).collect()]
-    assert got == ["16.0", "-0.5", "0.0", "0.0", "0.0625", "10000000.0", "123456.25"]
+    assert got == ["16.0", "-0.5", "0.0", "0.0", "0.0625", "10000000.0", "123456.25", "0.00001",
+                   "-12345678.5", "0.001", "0.00025"]
 
 
 def test_two_decimals_rounds_exact_binary_value_half_away_from_zero():

@@ -86,7 +86,7 @@ def test_engine_matches_model_on_random_graphs(spark, scratch, seed):
 def test_restart_resumes_from_last_complete_round(spark, small, scratch):
     full = {tuple(r) for r in part.assign(spark, small, part.BFS, f"{scratch}/full").collect()}
     state = f"{scratch}/stopped"
-    graph = part.prepare_graph(small, 4)
+    graph = part.prepare_graph(small)
     seeds = part.seed_ids(small, 10, drop_zero=True)
     # A run stopped after round 3 ...
     part.spread(spark, graph, seeds, 3, "min", RoundStore(spark, state))
