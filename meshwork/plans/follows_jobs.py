@@ -18,7 +18,7 @@ from meshwork.sources.tables import read_table
 from meshwork.sources.text import read_lines, read_tsv, write_ordered_lines, write_tsv
 from meshwork.streaming.daily_merge import merge_all_days
 
-# -- reference SQL (DuckDB, over a view named ``follows``) ---------------------
+# -- equivalent SQL (DuckDB, over a view named ``follows``) ---------------------
 
 OUT_DEGREES_SQL = "SELECT src AS id, count(*) AS degree FROM follows GROUP BY src"
 IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS followers FROM follows GROUP BY dst"

@@ -26,7 +26,7 @@ from meshwork.sources.text import read_lines, read_tsv, write_ordered_lines, wri
 
 
 def _partition_sql(seeds: int, hops: int, tie: str, undeclared: str, drop_zero: bool) -> str:
-    """Reference SQL for a partition variant: a recursive search of (vertex, seed, depth)."""
+    """Equivalent SQL for a partition variant: a recursive search of (vertex, seed, depth)."""
     agg = "min" if tie == "min" else "max"
     zero = "WHERE id <> 0" if drop_zero else ""
     if undeclared == "reached":
@@ -55,7 +55,7 @@ WITH RECURSIVE
 """
 
 
-# -- reference SQL (DuckDB, over a view named ``adjacency``) -------------------
+# -- equivalent SQL (DuckDB, over a view named ``adjacency``) -------------------
 
 BFS_ASSIGNMENTS_SQL = _partition_sql(10, 8, "min", "reached", True)
 MAX_LABEL_ASSIGNMENTS_SQL = _partition_sql(5, 6, "max", "drop", False)

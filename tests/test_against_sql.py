@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return the same rows as DuckDB at sf0.01."""
+"""Every job that has equivalent SQL must return the same rows as DuckDB at sf0.01."""
 
 import pytest
 

@@ -12,6 +12,7 @@ def _one(spark, values, expr):
 
 
 def test_strict_long_accepts_only_plain_integers(spark):
+    # Damaged values (byte-order mark, full-width digits, overflow) are made up for the test.
     values = ["12", " +5\t", "-0", "007\r", "12.5", "1e3", "x12", "", None, "﻿7",
               "１２", "9223372036854775807", "9223372036854775808", "-9223372036854775808"]
     got = _one(spark, values, strict_long)

@@ -30,7 +30,7 @@ def test_fixture_sizes(spark, small, scratch):
 
 
 def model(rows, variant):
-    """Round-by-round reference model of the nearest-seed rule in plain Python."""
+    """Round-by-round model of the nearest-seed rule in plain Python."""
     order = sorted(rows)
     out_edges = {}
     for _, v, ns in order:
