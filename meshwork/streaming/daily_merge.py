@@ -39,12 +39,16 @@ def daily_counts(follows: DataFrame) -> DataFrame:
 
 
 def _add(day: dt.date):
+    """Upsert as one aggregation: the previous snapshot and the day's counts are
+    stacked and summed per account.  An account appears at most twice, so the
+    shuffle is a single hash aggregation with no sort and no hot key."""
     def combine(previous: DataFrame, updates: DataFrame) -> DataFrame:
-        u = updates.select("id", F.col("followers").alias("add"))
-        return previous.join(u, "id", "full").select(
-            "id",
-            (F.coalesce("followers", F.lit(0)) + F.coalesce("add", F.lit(0))).cast("bigint").alias("followers"),
-            F.when(F.col("add").isNotNull(), F.lit(day)).otherwise(F.col("last_batch")).alias("last_batch"),
+        day_rows = updates.select("id", "followers", F.lit(day).alias("last_batch"))
+        return (
+            previous.select("id", "followers", "last_batch")
+            .unionByName(day_rows)
+            .groupBy("id")
+            .agg(F.sum("followers").cast("bigint").alias("followers"), F.max("last_batch").alias("last_batch"))
         )
     return combine
 

@@ -22,6 +22,9 @@ HISTOGRAM_SCHEMA = "followers BIGINT, accounts BIGINT"
 HOURLY_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, dst BIGINT, follows BIGINT"
 PAIRS_SCHEMA = ("src BIGINT, dst BIGINT, first_followed_at TIMESTAMP, last_followed_at TIMESTAMP, "
                 "last_arrived_at TIMESTAMP, events BIGINT")
+# Keyed outputs take each micro-batch's changed rows as a change set and fold
+# them into a full snapshot every this many batches.
+COMPACT_EVERY = 16
 
 
 def follow_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -57,9 +60,9 @@ def running_counts(stream: DataFrame) -> DataFrame:
 def start_follower_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                           max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
     """Counts live in the checkpointed state store; each micro-batch publishes the
-    accounts it changed as a new version of the counts table."""
-    table = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA)
-    sink = _persisted(lambda b, i: table.merge(i, b))
+    accounts it changed (their new totals) as a new version of the counts table."""
+    table = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA, COMPACT_EVERY)
+    sink = lambda b, i: table.merge(i, b)  # one write per batch, so no cache
     writer = running_counts(follow_stream(spark, source, max_files)).writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, trigger_once)
 
@@ -74,7 +77,7 @@ def start_follower_histogram(spark: SparkSession, source: str, out: str, checkpo
                              max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
     """After every micro-batch the whole histogram is replaced by a new version,
     computed from the current counts table."""
-    counts = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA)
+    counts = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA, COMPACT_EVERY)
     hist = VersionedTable(spark, f"{out}/histogram", ["followers"], HISTOGRAM_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -83,9 +86,7 @@ def start_follower_histogram(spark: SparkSession, source: str, out: str, checkpo
             current = counts.read(batch_id)
             hist.write(batch_id, current.groupBy("followers").agg(F.count(F.lit(1)).alias("accounts")))
 
-    writer = running_counts(follow_stream(spark, source, max_files)).writeStream.outputMode("update").foreachBatch(
-        _persisted(sink)
-    )
+    writer = running_counts(follow_stream(spark, source, max_files)).writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, trigger_once)
 
 
@@ -137,9 +138,9 @@ def start_hourly_follows(spark: SparkSession, source: str, out: str, checkpoint:
         .agg(F.count(F.lit(1)).alias("follows"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "dst", "follows")
     )
-    table = VersionedTable(spark, f"{out}/windows", ["window_start", "dst"], HOURLY_SCHEMA)
+    table = VersionedTable(spark, f"{out}/windows", ["window_start", "dst"], HOURLY_SCHEMA, COMPACT_EVERY)
     late = BatchLog(spark, f"{out}/late", FOLLOWS_SCHEMA)
-    q1 = _start(windows.writeStream.outputMode("update").foreachBatch(_persisted(lambda b, i: table.merge(i, b))),
+    q1 = _start(windows.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(i, b)),
                 f"{checkpoint}/windows", trigger_once)
     late_rows = stream.where(~F.coalesce(counted, F.lit(False)))
     q2 = _start(late_rows.writeStream.outputMode("append").foreachBatch(lambda b, i: late.append(i, b)),
@@ -185,8 +186,8 @@ def start_pair_upsert(spark: SparkSession, source: str, out: str, checkpoint: st
         F.max("arrived_at").alias("last_arrived_at"),
         F.count(F.lit(1)).alias("events"),
     )
-    table = VersionedTable(spark, f"{out}/pairs", ["src", "dst"], PAIRS_SCHEMA)
-    writer = pairs.writeStream.outputMode("update").foreachBatch(_persisted(lambda b, i: table.merge(i, b)))
+    table = VersionedTable(spark, f"{out}/pairs", ["src", "dst"], PAIRS_SCHEMA, COMPACT_EVERY)
+    writer = pairs.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(i, b))
     return _start(writer, checkpoint, trigger_once)
 
 

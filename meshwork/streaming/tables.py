@@ -1,9 +1,9 @@
 """Output tables for micro-batch jobs.
 
 ``BatchLog``      append-only table: one write-once folder per batch id.
-``VersionedTable`` keyed table: one full snapshot per version; an upsert reads
-                  the newest earlier snapshot, replaces the rows of updated
-                  keys and writes the next version.
+``VersionedTable`` keyed table: each version is a change set (the updated
+                  keys only) or a full snapshot; readers merge the newest
+                  snapshot with the change sets after it.
 
 Both skip a batch (version) whose folder is already complete, which makes
 ``foreachBatch`` sinks idempotent when Spark replays the last batch after a
@@ -15,7 +15,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meshwork.sources.rounds import RoundStore
 
@@ -38,42 +39,98 @@ class BatchLog:
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType | str):
+    """A keyed table kept as write-once versions.
+
+    A version is either a full snapshot or a change set: the rows of the keys
+    that version inserted or updated, stamped with the version number.  Reading
+    version v takes the newest snapshot at or before v and the change sets after
+    it; a key's row from the newest change set replaces its snapshot row (merge
+    on read, null keys equal).  Writing a change set costs the size of the
+    change, not of the table.  Every ``compact_every``-th version is written as
+    a snapshot instead, so a reader never merges more than that many change
+    sets.  ``compact_every=1`` makes every version a snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType | str,
+                 compact_every: int = 1):
         self.spark = spark
-        self.store = RoundStore(spark, root, prefix="v", width=12)
+        self.snapshots = RoundStore(spark, f"{root}/snapshots", prefix="v", width=12)
+        self.changes = RoundStore(spark, f"{root}/changes", prefix="v", width=12)
         self.keys = keys
-        self.schema = schema
+        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.compact_every = max(1, compact_every)
 
     def has(self, version: int) -> bool:
-        return self.store.complete_attempt(version) is not None
+        return (self.snapshots.complete_attempt(version) is not None
+                or self.changes.complete_attempt(version) is not None)
+
+    def _layout(self, version: int | None) -> tuple[int | None, list[int]]:
+        """Newest snapshot at or before ``version`` and the change sets after it."""
+        snaps = [v for v in self.snapshots.numbers() if version is None or v <= version]
+        base = snaps[-1] if snaps else None
+        changes = [v for v in self.changes.numbers()
+                   if (version is None or v <= version) and (base is None or v > base)]
+        return base, changes
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The snapshot at ``version`` (default: newest); empty if there is none."""
-        versions = self.store.numbers()
-        if version is not None:
-            versions = [v for v in versions if v <= version]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.store.complete_attempt(versions[-1]))
+        """The table as of ``version`` (default: newest); empty if there is none."""
+        base, changes = self._layout(version)
+        if not changes:
+            return self._empty() if base is None else self.snapshots.load(base, self.schema)
+        change_schema = StructType(self.schema.fields + [StructField("_version", LongType())])
+        paths = [self.changes.complete_attempt(v) for v in changes]
+        latest = self._latest(self.spark.read.schema(change_schema).parquet(*paths))
+        if base is None:
+            return latest
+        snapshot = self.snapshots.load(base, self.schema)
+        kept = snapshot.join(latest, self._same_key(snapshot, latest), "left_anti")
+        return kept.unionByName(latest)
+
+    def _latest(self, change_rows: DataFrame) -> DataFrame:
+        """The newest change per key (at most one row per change set per key)."""
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        latest = change_rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), "_version").alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(
+            *self.schema.fieldNames())
+
+    def _same_key(self, left: DataFrame, right: DataFrame):
+        cond = None
+        for k in self.keys:
+            c = left[k].eqNullSafe(right[k])
+            cond = c if cond is None else cond & c
+        return cond
 
     def write(self, version: int, df: DataFrame) -> None:
+        """Write ``df`` as the whole table at ``version`` (skipped if it exists)."""
         if not self.has(version):
-            self.store.save(version, df)
+            self.snapshots.save(version, df.select(*self.schema.fieldNames()))
 
     def merge(self, version: int, updates: DataFrame,
               combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> bool:
-        """Write ``version`` from the newest earlier snapshot and ``updates``.
+        """Write ``version`` from the table before it and ``updates``.
 
-        Without ``combine`` an update row replaces the row with its key.  With it,
-        ``combine(previous, updates)`` returns the new snapshot.  Returns False when
-        the version already exists (nothing is written).
+        Without ``combine`` an update row replaces the row with its key; the
+        updates are written as a change set unless this version is due to be a
+        snapshot.  With ``combine``, ``combine(previous, updates)`` returns the
+        new table, written as a snapshot.  Returns False when the version
+        already exists (nothing is written).
         """
         if self.has(version):
             return False
-        previous = self.read(version - 1)
-        if combine is None:
-            new = previous.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
+        if combine is not None:
+            self.snapshots.save(version, combine(self.read(version - 1), updates).select(*self.schema.fieldNames()))
+            return True
+        base, changes = self._layout(version - 1)
+        updates = updates.select(*self.schema.fieldNames())
+        if len(changes) + 1 < self.compact_every:
+            self.changes.save(version, updates.withColumn("_version", F.lit(version).cast("bigint")))
         else:
-            new = combine(previous, updates)
-        self.store.save(version, new)
+            previous = self.read(version - 1)
+            latest = self._latest(updates.withColumn("_version", F.lit(version).cast("bigint")))
+            kept = previous.join(latest, self._same_key(previous, latest), "left_anti")
+            self.snapshots.save(version, kept.unionByName(latest))
         return True

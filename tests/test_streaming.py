@@ -120,3 +120,28 @@ def test_daily_merge_is_idempotent(spark, scratch):
     assert not daily_merge.merge_day(t, dt.date(2026, 3, 2), counts)
     assert daily_merge.merge_day(t, dt.date(2026, 3, 4), counts)
     assert {r["id"]: r["followers"] for r in t.read().collect()}[4] == 3
+
+
+def test_versioned_table_merge_on_read(spark, scratch):
+    """Change sets and periodic snapshots read back as a plain per-key upsert."""
+    import random
+
+    rng = random.Random(7)
+    schema = "k BIGINT, tag STRING, n BIGINT"
+    table = VersionedTable(spark, f"{scratch}/vt", ["k", "tag"], schema, compact_every=3)
+    model: dict[tuple, int] = {}
+    history = []
+    for version in range(10):
+        keys = {(rng.choice([None, 1, 2, 3, 4, 5]), rng.choice([None, "a", "b"])) for _ in range(4)}
+        rows = [(k, t, version * 10 + i) for i, (k, t) in enumerate(sorted(keys, key=str))]
+        assert table.merge(version, spark.createDataFrame(rows, schema))
+        # A replayed version is skipped and leaves the table as it was.
+        assert not table.merge(version, spark.createDataFrame([(1, "a", -1)], schema))
+        model.update({(k, t): n for k, t, n in rows})
+        history.append(dict(model))
+        got = {(r["k"], r["tag"]): r["n"] for r in table.read().collect()}
+        assert table.read().count() == len(got)
+        assert got == model, version
+    assert table.snapshots.numbers() == [2, 5, 8]
+    for version in (0, 4, 6):
+        assert {(r["k"], r["tag"]): r["n"] for r in table.read(version).collect()} == history[version]
