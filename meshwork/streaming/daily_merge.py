@@ -6,6 +6,11 @@ new accounts are inserted, and ``last_batch`` records the latest day that
 changed an account.  Every merged day is a write-once table version named by
 the day, so merging a day again leaves the table unchanged.
 
+A merged day is stored as that day's increments only (the cost of a merge
+grows with the day, not with the table); readers add the increments to the
+newest snapshot, and every few days the increments are folded into a new
+snapshot.
+
 The per-day counts of all days come from one aggregation (with map-side
 combining) written partitioned by day; each merge then reads only its day.
 """
@@ -14,12 +19,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.streaming.tables import VersionedTable
 
 TABLE_SCHEMA = "id BIGINT, followers BIGINT, last_batch DATE"
+# A day is stored as its own per-account increments; every this many days the
+# increments are folded into a full snapshot.
+COMPACT_EVERY = 8
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -38,24 +46,18 @@ def daily_counts(follows: DataFrame) -> DataFrame:
     )
 
 
-def _add(day: dt.date):
-    """Upsert as one aggregation: the previous snapshot and the day's counts are
-    stacked and summed per account.  An account appears at most twice, so the
-    shuffle is a single hash aggregation with no sort and no hot key."""
-    def combine(previous: DataFrame, updates: DataFrame) -> DataFrame:
-        day_rows = updates.select("id", "followers", F.lit(day).alias("last_batch"))
-        return (
-            previous.select("id", "followers", "last_batch")
-            .unionByName(day_rows)
-            .groupBy("id")
-            .agg(F.sum("followers").cast("bigint").alias("followers"), F.max("last_batch").alias("last_batch"))
-        )
-    return combine
+def _add_up(values: list[str]) -> list[Column]:
+    """Counts of one account from several days add up; the newest day is kept."""
+    return [F.sum("followers").alias("followers"), F.max("last_batch").alias("last_batch")]
+
+
+def saved_table(spark: SparkSession, table_dir: str, compact_every: int = COMPACT_EVERY) -> VersionedTable:
+    return VersionedTable(spark, table_dir, ["id"], TABLE_SCHEMA, compact_every, fold=_add_up)
 
 
 def merge_day(table: VersionedTable, day: dt.date, counts: DataFrame) -> bool:
     """Merge one day's (id, followers) counts; False if that day was merged before."""
-    return table.merge(day_number(day), counts, combine=_add(day))
+    return table.merge(day_number(day), counts.select("id", "followers", F.lit(day).alias("last_batch")))
 
 
 def merge_all_days(spark: SparkSession, follows: DataFrame, table_dir: str, staging_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def merge_all_days(spark: SparkSession, follows: DataFrame, table_dir: str, stag
     daily_counts(follows).write.partitionBy("day").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     days = sorted(r["day"] for r in staged.select("day").distinct().collect())  # one row per calendar day
-    table = VersionedTable(spark, table_dir, ["id"], TABLE_SCHEMA)
+    table = saved_table(spark, table_dir)
     for day in days:
         merge_day(table, day, staged.where(F.col("day") == F.lit(day)).select("id", "followers"))
     return table.read()

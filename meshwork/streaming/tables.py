@@ -1,8 +1,8 @@
 """Output tables for micro-batch jobs.
 
 ``BatchLog``      append-only table: one write-once folder per batch id.
-``VersionedTable`` keyed table: each version is a change set (the updated
-                  keys only) or a full snapshot; readers merge the newest
+``VersionedTable`` keyed table: each version is a change set (the touched
+                  keys only) or a full snapshot; readers fold the newest
                   snapshot with the change sets after it.
 
 Both skip a batch (version) whose folder is already complete, which makes
@@ -13,8 +13,9 @@ restart.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -38,27 +39,37 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+# How the rows one key has in several versions become one row: given the value
+# columns, return their aggregate columns.  ``None`` means the newest row wins.
+Fold = Callable[[list[str]], list[Column]]
+
+
 class VersionedTable:
     """A keyed table kept as write-once versions.
 
     A version is either a full snapshot or a change set: the rows of the keys
-    that version inserted or updated, stamped with the version number.  Reading
-    version v takes the newest snapshot at or before v and the change sets after
-    it; a key's row from the newest change set replaces its snapshot row (merge
-    on read, null keys equal).  Writing a change set costs the size of the
-    change, not of the table.  Every ``compact_every``-th version is written as
-    a snapshot instead, so a reader never merges more than that many change
-    sets.  ``compact_every=1`` makes every version a snapshot.
+    that version touched, stamped with the version number.  Reading version v
+    takes the newest snapshot at or before v and the change sets after it and
+    folds the rows of each key into one (merge on read, null keys equal).  By
+    default the newest row of a key replaces older ones; an additive table
+    passes a ``fold`` that sums instead, and its change sets hold increments.
+
+    Writing a change set costs the size of the change, not of the table.  Every
+    ``compact_every``-th version is written as a snapshot instead, so a reader
+    never folds more than that many change sets.  ``compact_every=1`` makes
+    every version a snapshot.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType | str,
-                 compact_every: int = 1):
+                 compact_every: int = 1, fold: Fold | None = None):
         self.spark = spark
         self.snapshots = RoundStore(spark, f"{root}/snapshots", prefix="v", width=12)
         self.changes = RoundStore(spark, f"{root}/changes", prefix="v", width=12)
         self.keys = keys
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.values = [f.name for f in self.schema.fields if f.name not in keys]
         self.compact_every = max(1, compact_every)
+        self.fold = fold
 
     def has(self, version: int) -> bool:
         return (self.snapshots.complete_attempt(version) is not None
@@ -72,30 +83,39 @@ class VersionedTable:
                    if (version is None or v <= version) and (base is None or v > base)]
         return base, changes
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: newest); empty if there is none."""
-        base, changes = self._layout(version)
-        if not changes:
-            return self._empty() if base is None else self.snapshots.load(base, self.schema)
-        change_schema = StructType(self.schema.fields + [StructField("_version", LongType())])
-        paths = [self.changes.complete_attempt(v) for v in changes]
-        latest = self._latest(self.spark.read.schema(change_schema).parquet(*paths))
-        if base is None:
-            return latest
-        snapshot = self.snapshots.load(base, self.schema)
-        kept = snapshot.join(latest, self._same_key(snapshot, latest), "left_anti")
-        return kept.unionByName(latest)
-
-    def _latest(self, change_rows: DataFrame) -> DataFrame:
-        """The newest change per key (at most one row per change set per key)."""
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = change_rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), "_version").alias("_row"))
-        return latest.select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(
-            *self.schema.fieldNames())
+    def _stamped(self, df: DataFrame, version: int) -> DataFrame:
+        return df.select(*self.schema.fieldNames(), F.lit(version).cast("bigint").alias("_version"))
+
+    def _resolve(self, base: int | None, changes: list[int], extra: DataFrame | None = None) -> DataFrame:
+        """The table from a snapshot, change sets and (optionally) stamped new rows."""
+        parts = []
+        if changes:
+            change_schema = StructType(self.schema.fields + [StructField("_version", LongType())])
+            paths = [self.changes.complete_attempt(v) for v in changes]
+            parts.append(self.spark.read.schema(change_schema).parquet(*paths))
+        if extra is not None:
+            parts.append(extra)
+        snapshot = None if base is None else self.snapshots.load(base, self.schema)
+        if not parts:
+            return snapshot if snapshot is not None else self.spark.createDataFrame([], self.schema)
+        rows = reduce(DataFrame.unionByName, parts)
+        if self.fold is None:
+            latest = self._folded(rows, [F.max_by(F.struct(*self.values), "_version").alias("_row")])
+            if snapshot is None:
+                return latest
+            # Snapshot rows of untouched keys pass through an anti-join, so the
+            # snapshot is not aggregated again.
+            kept = snapshot.join(latest, self._same_key(snapshot, latest), "left_anti")
+            return kept.unionByName(latest)
+        if snapshot is not None:
+            rows = self._stamped(snapshot, base).unionByName(rows)
+        return self._folded(rows, self.fold(self.values))
+
+    def _folded(self, rows: DataFrame, aggs: list[Column]) -> DataFrame:
+        out = rows.groupBy(*self.keys).agg(*aggs)
+        if self.fold is None:
+            out = out.select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in self.values])
+        return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def _same_key(self, left: DataFrame, right: DataFrame):
         cond = None
@@ -104,33 +124,28 @@ class VersionedTable:
             cond = c if cond is None else cond & c
         return cond
 
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version`` (default: newest); empty if there is none."""
+        return self._resolve(*self._layout(version))
+
     def write(self, version: int, df: DataFrame) -> None:
         """Write ``df`` as the whole table at ``version`` (skipped if it exists)."""
         if not self.has(version):
             self.snapshots.save(version, df.select(*self.schema.fieldNames()))
 
-    def merge(self, version: int, updates: DataFrame,
-              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> bool:
-        """Write ``version`` from the table before it and ``updates``.
+    def merge(self, version: int, updates: DataFrame) -> bool:
+        """Apply ``updates`` (at most one row per key) as ``version``.
 
-        Without ``combine`` an update row replaces the row with its key; the
-        updates are written as a change set unless this version is due to be a
-        snapshot.  With ``combine``, ``combine(previous, updates)`` returns the
-        new table, written as a snapshot.  Returns False when the version
-        already exists (nothing is written).
+        The rows are written as a change set, or, when this version is due to be
+        a snapshot, folded with the table before it into a new snapshot.
+        Returns False when the version already exists (nothing is written).
         """
         if self.has(version):
             return False
-        if combine is not None:
-            self.snapshots.save(version, combine(self.read(version - 1), updates).select(*self.schema.fieldNames()))
-            return True
         base, changes = self._layout(version - 1)
-        updates = updates.select(*self.schema.fieldNames())
+        stamped = self._stamped(updates, version)
         if len(changes) + 1 < self.compact_every:
-            self.changes.save(version, updates.withColumn("_version", F.lit(version).cast("bigint")))
+            self.changes.save(version, stamped)
         else:
-            previous = self.read(version - 1)
-            latest = self._latest(updates.withColumn("_version", F.lit(version).cast("bigint")))
-            kept = previous.join(latest, self._same_key(previous, latest), "left_anti")
-            self.snapshots.save(version, kept.unionByName(latest))
+            self.snapshots.save(version, self._resolve(base, changes, stamped))
         return True

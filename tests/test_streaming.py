@@ -115,13 +115,36 @@ def test_daily_merge_is_idempotent(spark, scratch):
     assert first == {(13, 6, dt.date(2026, 3, 3)), (4, 1, dt.date(2026, 3, 1)), (7, 2, dt.date(2026, 3, 2))}
     again = {tuple(r) for r in daily_merge.merge_all_days(spark, df, table, f"{scratch}/s2").collect()}
     assert again == first
-    t = VersionedTable(spark, table, ["id"], daily_merge.TABLE_SCHEMA)
+    t = daily_merge.saved_table(spark, table)
     counts = spark.createDataFrame([(4, 2)], "id BIGINT, followers BIGINT")
     assert not daily_merge.merge_day(t, dt.date(2026, 3, 2), counts)
     assert daily_merge.merge_day(t, dt.date(2026, 3, 4), counts)
     assert {r["id"]: r["followers"] for r in t.read().collect()}[4] == 3
 
 
+def test_daily_merge_across_snapshots(spark, scratch):
+    """Increments folded into snapshots give the same table as one big count."""
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for _ in range(400):
+        arrived = T0 + dt.timedelta(hours=rng.randint(0, 24 * 20))
+        rows.append((rng.randint(1, 9), rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 13, 13, 13]),
+                     None, arrived, None))
+    df = spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA)
+    table = f"{scratch}/table"
+    got = {r["id"]: (r["followers"], r["last_batch"]) for r in
+           daily_merge.merge_all_days(spark, df, table, f"{scratch}/s").collect()}
+    expect: dict[int, tuple[int, dt.date]] = {}
+    for _, dst, _, arrived, _ in rows:
+        n, last = expect.get(dst, (0, arrived.date()))
+        expect[dst] = (n + 1, max(last, arrived.date()))
+    assert got == expect
+    t = daily_merge.saved_table(spark, table)
+    assert len(t.snapshots.numbers()) >= 2 and t.changes.numbers()
+
+
 def test_versioned_table_merge_on_read(spark, scratch):
     """Change sets and periodic snapshots read back as a plain per-key upsert."""
     import random
@@ -145,3 +168,17 @@ def test_versioned_table_merge_on_read(spark, scratch):
     assert table.snapshots.numbers() == [2, 5, 8]
     for version in (0, 4, 6):
         assert {(r["k"], r["tag"]): r["n"] for r in table.read(version).collect()} == history[version]
+
+
+def test_versioned_table_additive_fold(spark, scratch):
+    schema = "k BIGINT, n BIGINT"
+    table = VersionedTable(spark, f"{scratch}/vt", ["k"], schema, compact_every=2,
+                           fold=lambda values: [F.sum("n").alias("n")])
+    total: dict = {}
+    for version, rows in enumerate([[(1, 1), (None, 2)], [(1, 3)], [(2, 5), (None, 1)], [(1, 1)], [(3, 7)]]):
+        assert table.merge(version, spark.createDataFrame(rows, schema))
+        assert not table.merge(version, spark.createDataFrame(rows, schema))
+        for k, n in rows:
+            total[k] = total.get(k, 0) + n
+        assert {r["k"]: r["n"] for r in table.read().collect()} == total
+    assert table.snapshots.numbers() == [1, 3]
