@@ -86,14 +86,10 @@ def _attach_lines(candidates: DataFrame, graph: DataFrame, depth: int) -> DataFr
     """Newly labelled vertices with the neighbour list of each of their lines.
 
     A vertex declared on several lines gets one state row per line; an undeclared
-    vertex gets one row with an empty list.  The inner join (rather than an outer
-    one) lets adaptive execution split a key with very many lines on either side.
+    vertex has one line with an empty list in ``graph``.  The inner join lets
+    adaptive execution split a key with very many lines on either side.
     """
-    on_lines = candidates.join(graph, "id").select("id", "neighbors", "cluster")
-    no_line = candidates.join(graph.select("id"), "id", "left_anti").select(
-        "id", adj.empty_ids().alias("neighbors"), "cluster"
-    )
-    return on_lines.unionByName(no_line).select(
+    return candidates.join(graph, "id").select(
         "id", "neighbors", F.col("cluster").cast("bigint").alias("cluster"), F.lit(depth).cast("int").alias("depth")
     )
 
@@ -133,9 +129,12 @@ def spread(spark: SparkSession, graph: DataFrame, seeds: DataFrame, max_hops: in
 
 
 def prepare_graph(adjacency: DataFrame) -> DataFrame:
-    """The checked adjacency lines, cached for the rounds (recomputed from the
-    table if an executor holding them is lost)."""
-    return adj.require_non_negative(adjacency).select("id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
+    """The checked adjacency lines plus one empty line per undeclared target, so
+    every id a label can reach has a line; cached for the rounds (recomputed
+    from the table if an executor holding them is lost)."""
+    checked = adj.require_non_negative(adjacency)
+    undeclared = adj.undeclared_targets(checked).select("id", adj.empty_ids().alias("neighbors"))
+    return checked.select("id", "neighbors").unionByName(undeclared).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def assign(spark: SparkSession, adjacency: DataFrame, variant: Variant, state_dir: str,
