@@ -20,13 +20,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.operators import adjacency as adj
 from meshwork.sources.rounds import RoundStore
 
 UNASSIGNED = -1
+# Largest number of offers (list entries of a frontier) joined by broadcast;
+# about 16 bytes each.
+BROADCAST_OFFERS = 1_000_000
 STATE_SCHEMA = "id BIGINT, neighbors ARRAY<BIGINT>, cluster BIGINT, depth INT"
 
 
@@ -94,22 +97,45 @@ def _attach_lines(candidates: DataFrame, graph: DataFrame, depth: int) -> DataFr
     )
 
 
+def _entries() -> Column:
+    """List entries in a round: an exact upper bound on the next round's offers."""
+    return F.coalesce(F.sum(F.size("neighbors").cast("long")), F.lit(0))
+
+
+def _new_vertices(offers: DataFrame, seen: DataFrame) -> DataFrame:
+    """Offered vertices that no earlier round labelled.
+
+    The anti-join condition also reads the aggregated label, which keeps the
+    optimizer from moving the anti-join below the aggregation: offers stay
+    partially aggregated per target before they are shuffled.
+    """
+    cond = (offers["id"] == seen["seen_id"]) & offers["cluster"].isNotNull()
+    return offers.join(seen, cond, "left_anti")
+
+
 def spread(spark: SparkSession, graph: DataFrame, seeds: DataFrame, max_hops: int, tie: str,
-           store: RoundStore) -> DataFrame:
+           store: RoundStore, broadcast_offers: int = BROADCAST_OFFERS) -> DataFrame:
     """Labelled vertices (id, cluster, depth) within ``max_hops`` of the seeds.
 
     ``graph`` holds the adjacency lines ``(id, neighbors)``.  Rounds already
     complete in ``store`` are reused, so calling this again after a stop resumes.
+    When a round's offers are few (at most ``broadcast_offers``, counted as list
+    entries while the previous round was written), its new vertices are
+    broadcast into the join with the graph, so the graph is scanned in place
+    instead of shuffled.
     """
     pick = _pick(tie)
     last = store.last_complete()
     if last is None:
-        size = store.save(0, _attach_lines(seeds.select("id", F.col("id").alias("cluster")), graph, 0))
+        start = seeds.select("id", F.col("id").alias("cluster"))
+        # Seeds come from a top-n of the lines, so they are few.
+        stats = store.save_observed(0, _attach_lines(F.broadcast(start), graph, 0), entries=_entries())
         last = 0
     else:
-        size = 0 if store.is_empty(last) else 1
+        stats = store.load(last, STATE_SCHEMA).agg(F.count(F.lit(1)).alias("rows"), _entries().alias("entries")).first()
     r = last
-    while r < max_hops and size > 0:
+    while r < max_hops and stats["rows"] > 0:
+        small = stats["entries"] <= broadcast_offers
         frontier = store.load(r, STATE_SCHEMA)
         offers = (
             frontier.select(F.explode("neighbors").alias("id"), "cluster")
@@ -117,12 +143,9 @@ def spread(spark: SparkSession, graph: DataFrame, seeds: DataFrame, max_hops: in
             .agg(pick("cluster").alias("cluster"))
         )
         seen = store.load_all(r, STATE_SCHEMA).select(F.col("id").alias("seen_id"))
-        # The condition also reads the aggregated label, which keeps the optimizer
-        # from moving the anti-join below the aggregation: offers stay partially
-        # aggregated per target before they are shuffled.
-        cond = (offers["id"] == seen["seen_id"]) & offers["cluster"].isNotNull()
-        new = offers.join(seen, cond, "left_anti")
-        size = store.save(r + 1, _attach_lines(new, graph, r + 1))
+        new = _new_vertices(offers, seen)
+        stats = store.save_observed(r + 1, _attach_lines(F.broadcast(new) if small else new, graph, r + 1),
+                                    entries=_entries())
         r += 1
     # A vertex on several lines has one state row per line, all with one label.
     return store.load_all(r, STATE_SCHEMA).select("id", "cluster", "depth").distinct()
@@ -138,13 +161,14 @@ def prepare_graph(adjacency: DataFrame) -> DataFrame:
 
 
 def assign(spark: SparkSession, adjacency: DataFrame, variant: Variant, state_dir: str,
-           seeds: DataFrame | None = None) -> DataFrame:
+           seeds: DataFrame | None = None, broadcast_offers: int = BROADCAST_OFFERS) -> DataFrame:
     """Per-vertex (id, cluster, depth) for one variant; depth is null when unassigned."""
     graph = prepare_graph(adjacency)
     if seeds is None:
         seeds = seed_ids(adjacency, variant.seeds, variant.drop_seed_zero)
     try:
-        labelled = spread(spark, graph, seeds, variant.max_hops, variant.tie, RoundStore(spark, state_dir))
+        labelled = spread(spark, graph, seeds, variant.max_hops, variant.tie, RoundStore(spark, state_dir),
+                          broadcast_offers)
     finally:
         graph.unpersist()
     declared = adj.declared(adj.require_non_negative(adjacency))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,10 +88,16 @@ class RoundStore:
 
     def save(self, r: int, df: DataFrame) -> int:
         """Write round r and return its row count, measured during the write itself."""
+        return int(self.save_observed(r, df)["rows"])
+
+    def save_observed(self, r: int, df: DataFrame, **measures: Column) -> dict:
+        """Write round r; return ``rows`` and the named aggregate ``measures``,
+        all computed during the write itself."""
         path = f"{self._round_dir(r)}/attempt-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return int(obs.get["rows"])
+        extra = [c.alias(name) for name, c in measures.items()]
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).write.mode("errorifexists").parquet(path)
+        return dict(obs.get)
 
     def load(self, r: int, schema: StructType | str | None = None) -> DataFrame:
         path = self.complete_attempt(r)

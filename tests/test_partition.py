@@ -73,13 +73,14 @@ def random_graph(seed, n=40, lines=45):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_engine_matches_model_on_random_graphs(spark, scratch, seed):
+@pytest.mark.parametrize("seed,broadcast_offers", [(1, part.BROADCAST_OFFERS), (2, 0), (3, 5)])
+def test_engine_matches_model_on_random_graphs(spark, scratch, seed, broadcast_offers):
+    """Broadcast rounds, shuffled rounds (bound 0) and a mix give the model's labels."""
     rows = random_graph(seed)
     df = spark.createDataFrame(rows, SCHEMA)
     for i, variant in enumerate([part.BFS, part.MAX_LABEL, part.FIRST_LABEL]):
         got = {r["id"]: (r["cluster"], r["depth"]) for r in
-               part.assign(spark, df, variant, f"{scratch}/{seed}-{i}").collect()}
+               part.assign(spark, df, variant, f"{scratch}/{seed}-{i}", broadcast_offers=broadcast_offers).collect()}
         assert got == model(rows, variant), variant
 
 
