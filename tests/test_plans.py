@@ -33,3 +33,42 @@ def test_small_right_matrix_is_broadcast(spark, sf001):
     m = spark.read.parquet(f"{sf001}/matrix_m.parquet")
     n = spark.read.parquet(f"{sf001}/matrix_n.parquet")
     assert "BroadcastHashJoin" in _plan(mx.partial_products(spark, m, n))
+
+
+def test_small_frontier_scans_the_graph_in_place(spark):
+    """A round with few offers joins them by broadcast: the cached graph is
+    scanned where it is instead of being shuffled by id."""
+    from pyspark.sql import functions as F
+
+    from meshwork.operators import partition as part
+
+    adjacency = spark.createDataFrame([(i, i, [i + 1, i + 2]) for i in range(50)],
+                                      "pos BIGINT, id BIGINT, neighbors ARRAY<BIGINT>")
+    graph = part.prepare_graph(adjacency)
+    new = spark.createDataFrame([(3, 0), (4, 0)], "id BIGINT, cluster BIGINT")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = _plan(part._attach_lines(new, graph, 1))
+        in_place = _plan(part._attach_lines(F.broadcast(new), graph, 1))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        graph.unpersist()
+    # The round's own join is the first join in the plan; joins below the
+    # in-memory scan belong to the graph's one-time preparation.
+    assert _first_join(shuffled).startswith("SortMergeJoin")
+    assert _first_join(in_place).startswith("BroadcastHashJoin")
+
+
+def _first_join(plan: str) -> str:
+    return next(line.strip(" +-:") for line in plan.splitlines() if "Join" in line)
+
+
+def test_many_centres_assign_map_side(spark):
+    from meshwork.operators import kmeans as km
+
+    pts = spark.createDataFrame([(0, 1.0, 2.0)], "point_id BIGINT, x DOUBLE, y DOUBLE")
+    centres = [(c, float(c), float(c)) for c in range(km.INLINE_CENTRES + 10)]
+    plan = _plan(km.assign(pts, centres))
+    for bad in ("Exchange", "Join", "Generate", "EvalPython"):
+        assert bad not in plan, (bad, plan)
