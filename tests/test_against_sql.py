@@ -1,4 +1,7 @@
-"""Every job that has equivalent SQL must return the same rows as DuckDB at sf0.01."""
+"""Every job that has equivalent SQL must return the same rows as DuckDB, at sf0.01
+and on the small tables with nulls, repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
@@ -25,6 +28,25 @@ def test_job_matches_sql(spark, sf001, con, module, job):
     assert_same(df, con, getattr(module, job.upper() + "_SQL"))
 
 
+@pytest.fixture(scope="module")
+def odd_root(data_root):
+    root = os.path.join(data_root, "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables next to the scale folders")
+    return root
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_root):
+    return duck(odd_root)
+
+
+@pytest.mark.parametrize("module,job", CASES, ids=[c[1] for c in CASES])
+def test_job_matches_sql_on_odd_tables(spark, odd_root, odd_con, module, job):
+    df = getattr(module, job)(spark, odd_root)
+    assert_same(df, odd_con, getattr(module, job.upper() + "_SQL"))
+
+
 @pytest.mark.parametrize("job", ["follower_histogram_from_lines"])
 def test_strict_text_jobs_fail_on_bad_lines(spark, sf001, job):
     with pytest.raises(Exception, match="bad edge line"):
