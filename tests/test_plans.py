@@ -72,3 +72,11 @@ def test_many_centres_assign_map_side(spark):
     plan = _plan(km.assign(pts, centres))
     for bad in ("Exchange", "Join", "Generate", "EvalPython"):
         assert bad not in plan, (bad, plan)
+
+
+def test_landed_readers_push_the_data_set_prefix_into_the_scan(spark, sf001):
+    from meshwork.plans import landed_jobs
+
+    plan = _plan(landed_jobs.nonnull_out_degrees(spark, sf001))
+    assert "StringStartsWith(path,edges/)" in plan
+    assert "ReadSchema: struct<path:string,line:string>" in plan
