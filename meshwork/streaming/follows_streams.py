@@ -58,10 +58,11 @@ def running_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_follower_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+                          max_files: int | None = None, trigger_once: bool = True,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Counts live in the checkpointed state store; each micro-batch publishes the
     accounts it changed (their new totals) as a new version of the counts table."""
-    table = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA, COMPACT_EVERY)
+    table = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA, compact_every)
     sink = lambda b, i: table.merge(i, b)  # one write per batch, so no cache
     writer = running_counts(follow_stream(spark, source, max_files)).writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, trigger_once)
@@ -74,10 +75,11 @@ def read_follower_counts(spark: SparkSession, out: str) -> DataFrame:
 # -- follower-count histogram --------------------------------------------------
 
 def start_follower_histogram(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+                             max_files: int | None = None, trigger_once: bool = True,
+                             compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """After every micro-batch the whole histogram is replaced by a new version,
     computed from the current counts table."""
-    counts = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA, COMPACT_EVERY)
+    counts = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA, compact_every)
     hist = VersionedTable(spark, f"{out}/histogram", ["followers"], HISTOGRAM_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +118,8 @@ def read_dedup(spark: SparkSession, out: str) -> DataFrame:
 
 def start_hourly_follows(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files: int | None = None, trigger_once: bool = True,
-                         allowed_lateness_hours: int = 2, watermark_slack_hours: int = 1) -> StreamingQuery:
+                         allowed_lateness_hours: int = 2, watermark_slack_hours: int = 1,
+                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Follows per account per event-time hour; rows arriving more than the
     allowed lateness after their hour closes go to a side table instead.
 
@@ -138,7 +141,7 @@ def start_hourly_follows(spark: SparkSession, source: str, out: str, checkpoint:
         .agg(F.count(F.lit(1)).alias("follows"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "dst", "follows")
     )
-    table = VersionedTable(spark, f"{out}/windows", ["window_start", "dst"], HOURLY_SCHEMA, COMPACT_EVERY)
+    table = VersionedTable(spark, f"{out}/windows", ["window_start", "dst"], HOURLY_SCHEMA, compact_every)
     late = BatchLog(spark, f"{out}/late", FOLLOWS_SCHEMA)
     q1 = _start(windows.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(i, b)),
                 f"{checkpoint}/windows", trigger_once)
@@ -178,7 +181,8 @@ def read_late_follows(spark: SparkSession, out: str) -> DataFrame:
 # -- per-pair state upsert -----------------------------------------------------
 
 def start_pair_upsert(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+                      max_files: int | None = None, trigger_once: bool = True,
+                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """One row per (src, dst): first and last event time, last arrival, events."""
     pairs = follow_stream(spark, source, max_files).groupBy("src", "dst").agg(
         F.min("followed_at").alias("first_followed_at"),
@@ -186,7 +190,7 @@ def start_pair_upsert(spark: SparkSession, source: str, out: str, checkpoint: st
         F.max("arrived_at").alias("last_arrived_at"),
         F.count(F.lit(1)).alias("events"),
     )
-    table = VersionedTable(spark, f"{out}/pairs", ["src", "dst"], PAIRS_SCHEMA, COMPACT_EVERY)
+    table = VersionedTable(spark, f"{out}/pairs", ["src", "dst"], PAIRS_SCHEMA, compact_every)
     writer = pairs.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(i, b))
     return _start(writer, checkpoint, trigger_once)
 

@@ -182,3 +182,30 @@ def test_versioned_table_additive_fold(spark, scratch):
             total[k] = total.get(k, 0) + n
         assert {r["k"]: r["n"] for r in table.read().collect()} == total
     assert table.snapshots.numbers() == [1, 3]
+
+
+def test_keyed_streams_restart_across_snapshots(spark, scratch):
+    """Counts and pair upserts stay exact when batches alternate between change
+    sets and snapshots and the job is stopped and restarted in between."""
+    import functools
+
+    rows = _follow_rows()
+    batch = spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA)
+    want_counts = {r["id"]: r["followers"] for r in deg.in_degrees(batch).collect()}
+    for start, read, label in [(fs.start_follower_counts, fs.read_follower_counts, "c"),
+                               (fs.start_pair_upsert, fs.read_pairs, "p")]:
+        src, out, ck = f"{scratch}/{label}/landing", f"{scratch}/{label}/out", f"{scratch}/{label}/ck"
+        run = functools.partial(start, spark, src, out, ck, 1, True, compact_every=2)
+        _write(spark, rows[:3], f"{src}/part=0")
+        _write(spark, rows[3:6], f"{src}/part=1")
+        run().awaitTermination()  # batch 0: change set, batch 1: snapshot
+        _write(spark, rows[6:], f"{src}/part=2")  # arrives while the job is stopped
+        run().awaitTermination()  # batch 2: change set after the snapshot
+        run().awaitTermination()  # nothing new
+        table = VersionedTable(spark, f"{out}/{'counts' if label == 'c' else 'pairs'}", ["id"], fs.COUNTS_SCHEMA)
+        assert table.snapshots.numbers() == [1] and table.changes.numbers() == [0, 2]
+        got = read(spark, out)
+        if label == "c":
+            assert {r["id"]: r["followers"] for r in got.collect()} == want_counts
+        else:
+            assert sum(r["events"] for r in got.collect()) == len(rows) and got.count() == 7
