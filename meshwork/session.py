@@ -52,14 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark)
