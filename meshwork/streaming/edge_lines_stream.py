@@ -23,6 +23,8 @@ REJECTS_SCHEMA = "path STRING, line_no BIGINT, line STRING, reason STRING"
 
 def start_edge_line_validation(spark: SparkSession, source: str, out: str, checkpoint: str,
                                max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+    """Append each arriving batch's valid edge lines to the edge table and the
+    rest, with their cause, to the quarantine table."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

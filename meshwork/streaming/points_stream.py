@@ -22,6 +22,8 @@ ASSIGNED_SCHEMA = "point_id BIGINT, seen_at TIMESTAMP, cid BIGINT, distance DOUB
 
 def start_point_assignment(spark: SparkSession, source: str, centroids: DataFrame, out: str, checkpoint: str,
                            max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+    """Append each arriving point's nearest centroid and distance to the output
+    table; points with a missing coordinate go to the quarantine table."""
     centres = km.collect_centres(centroids)
     reader = spark.readStream.schema(POINTS_SCHEMA)
     if max_files:
