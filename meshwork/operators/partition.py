@@ -128,8 +128,9 @@ def spread(spark: SparkSession, graph: DataFrame, seeds: DataFrame, max_hops: in
     last = store.last_complete()
     if last is None:
         start = seeds.select("id", F.col("id").alias("cluster"))
-        # Seeds come from a top-n of the lines, so they are few.
-        stats = store.save_observed(0, _attach_lines(F.broadcast(start), graph, 0), entries=_entries())
+        if start.count() <= broadcast_offers:
+            start = F.broadcast(start)
+        stats = store.save_observed(0, _attach_lines(start, graph, 0), entries=_entries())
         last = 0
     else:
         stats = store.load(last, STATE_SCHEMA).agg(F.count(F.lit(1)).alias("rows"), _entries().alias("entries")).first()

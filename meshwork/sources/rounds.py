@@ -106,9 +106,6 @@ class RoundStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
-    def is_empty(self, r: int) -> bool:
-        return self.load(r).limit(1).count() == 0
-
     def load_all(self, upto: int, schema: StructType | str | None = None) -> DataFrame:
         """Rounds 0..upto read as one relation (a single scan over their folders)."""
         paths = []
