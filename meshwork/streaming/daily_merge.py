@@ -64,7 +64,10 @@ def merge_all_days(spark: SparkSession, follows: DataFrame, table_dir: str, stag
     """Merge every day found in ``follows`` in date order and return the saved table."""
     daily_counts(follows).write.partitionBy("day").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
-    days = sorted(r["day"] for r in staged.select("day").distinct().collect())  # one row per calendar day
+    days = [r["day"] for r in staged.select("day").distinct().collect()]  # one row per calendar day
+    if None in days:
+        raise ValueError("follow rows without arrived_at cannot be merged into a day")
+    days.sort()
     table = saved_table(spark, table_dir)
     for day in days:
         merge_day(table, day, staged.where(F.col("day") == F.lit(day)).select("id", "followers"))
