@@ -192,8 +192,10 @@ def test_keyed_streams_restart_across_snapshots(spark, scratch):
     rows = _follow_rows()
     batch = spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA)
     want_counts = {r["id"]: r["followers"] for r in deg.in_degrees(batch).collect()}
-    for start, read, label in [(fs.start_follower_counts, fs.read_follower_counts, "c"),
-                               (fs.start_pair_upsert, fs.read_pairs, "p")]:
+    for start, read, label, name, keys, schema in [
+        (fs.start_follower_counts, fs.read_follower_counts, "c", "counts", ["id"], fs.COUNTS_SCHEMA),
+        (fs.start_pair_upsert, fs.read_pairs, "p", "pairs", ["src", "dst"], fs.PAIRS_SCHEMA),
+    ]:
         src, out, ck = f"{scratch}/{label}/landing", f"{scratch}/{label}/out", f"{scratch}/{label}/ck"
         run = functools.partial(start, spark, src, out, ck, 1, True, compact_every=2)
         _write(spark, rows[:3], f"{src}/part=0")
@@ -202,7 +204,7 @@ def test_keyed_streams_restart_across_snapshots(spark, scratch):
         _write(spark, rows[6:], f"{src}/part=2")  # arrives while the job is stopped
         run().awaitTermination()  # batch 2: change set after the snapshot
         run().awaitTermination()  # nothing new
-        table = VersionedTable(spark, f"{out}/{'counts' if label == 'c' else 'pairs'}", ["id"], fs.COUNTS_SCHEMA)
+        table = VersionedTable(spark, f"{out}/{name}", keys, schema)
         assert table.snapshots.numbers() == [1] and table.changes.numbers() == [0, 2]
         got = read(spark, out)
         if label == "c":
