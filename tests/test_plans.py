@@ -80,3 +80,12 @@ def test_landed_readers_push_the_data_set_prefix_into_the_scan(spark, sf001):
     plan = _plan(landed_jobs.nonnull_out_degrees(spark, sf001))
     assert "StringStartsWith(path,edges/)" in plan
     assert "ReadSchema: struct<path:string,line:string>" in plan
+
+
+def test_counts_aggregate_partially_before_the_shuffle(spark, sf001):
+    """A hot account costs one row per map task: every count is combined map-side."""
+    for df in (follows_jobs.in_degrees(spark, sf001), follows_jobs.reciprocal_follows(spark, sf001),
+               follows_jobs.edge_quality_report(spark, sf001)):
+        plan = _plan(df)
+        exchange = plan.index("Exchange hashpartitioning")
+        assert "HashAggregate" in plan[exchange:] and "partial_" in plan[exchange:], plan
