@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.llm import decontaminate, lines, packing, quality, simhash, token_count, urls
+from meshwork.llm import decontaminate, lines, packing, quality, simhash, substrings, token_count, urls
 from meshwork.llm.vocabulary import tokenizer_json
 from meshwork.sources.tables import read_table
 
@@ -74,3 +74,14 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies that it belongs to."""
     return simhash.near_copies(read_table(spark, root, "documents", "doc_id", "text"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the 200-byte strings that occur elsewhere too."""
+    cut = substrings.remove_repeated(read_table(spark, root, "documents", "doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda s, x: s + x["length"])
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + n_removed).cast("bigint").alias("n_bytes"),
+        n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
