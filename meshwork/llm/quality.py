@@ -120,11 +120,14 @@ def with_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHO
     rows = rows.select(
         *(F.col(f"`{c}`") for c in docs.columns if c.lower() != "quality"),
         *(c.cast("bigint").alias(f"_{name}") for name, c in counts.items()), total.alias("_total"),
+        # Keeps a filter on the verdict above this step: below it, Spark would work the arrays
+        # out anew for every word.
+        F.monotonically_increasing_id().alias("_row"),
     )
     n_words = F.col("_n_words")
     failed = (n_words < 10) | (100 * F.col("_n_repeat_words") > 20 * n_words)
     score = F.when(n_words == 0, 0.0).otherwise(F.col("_total") / (2 * n_words))
     return rows.withColumn("quality", F.struct(
         *(F.col(f"_{name}").alias(name) for name in counts), failed.alias("base_failed"), score.alias("score"),
-        (~failed & (score >= threshold)).alias("kept"),
-    )).drop(*(f"_{name}" for name in counts), "_total")
+        (~failed & (score >= threshold) & (F.col("_row") >= 0)).alias("kept"),
+    )).drop(*(f"_{name}" for name in counts), "_total", "_row")
