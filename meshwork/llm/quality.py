@@ -59,13 +59,15 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> n
     counts = rows.groupBy(F.pmod("hash", F.lit(buckets)).alias("bucket")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("good").alias("good")
     )
-    corpus, good = np.ones(buckets), np.ones(buckets)
+    corpus, good = np.zeros(buckets), np.zeros(buckets)
     for row in counts.toLocalIterator():
-        corpus[row["bucket"]] += row["n"]
-        good[row["bucket"]] += row["good"]
-    if good.sum() == buckets:
+        corpus[row["bucket"]], good[row["bucket"]] = row["n"], row["good"]
+    if not good.any():
         return np.zeros(buckets)
-    return np.log(good / good.sum()) - np.log(corpus / corpus.sum())
+    # Trusted counts lean on the corpus's shares, by one count a bucket on average.
+    share = corpus / corpus.sum()
+    trusted = (good + buckets * share) / (good.sum() + buckets)
+    return np.log(np.divide(trusted, share, out=np.ones(buckets), where=share > 0))
 
 
 def _repeated_words(bits: Column) -> Column:

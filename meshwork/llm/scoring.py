@@ -43,7 +43,8 @@ STEPS, RATE = 512, 2.0
 FIRST_WEIGHTS = 0.35, 0.0
 #: Added to both counts of a slot.
 PRIOR = 0.4
-CHUNK = 1 << 17
+#: Slots in one row of the counts on their way between tasks.
+CHUNK = 1 << 14
 #: Text worked on at once; its steps should fit a processor's cache.
 BATCH_BYTES = 200_000
 END = 10
