@@ -31,12 +31,14 @@ def write_ordered_lines(lines: DataFrame, path: str, *order: Column | str, singl
     """Write the ``line`` column as text, globally ordered by ``order``.
 
     The sort range-partitions the rows, so part files taken in name order give
-    the lines in order.  ``single_file`` concatenates the sorted partitions into
-    one file; use it only for outputs whose size is bounded (reports).
+    the lines in order.  ``single_file`` sorts them in one task instead; use it
+    only for outputs whose size is bounded (reports).
     """
-    ordered = lines.orderBy(*order) if order else lines
     if single_file:
-        ordered = ordered.coalesce(1)
+        ordered = lines.repartition(1)
+        ordered = ordered.sortWithinPartitions(*order) if order else ordered
+    else:
+        ordered = lines.orderBy(*order) if order else lines
     ordered.select("line").write.mode("errorifexists").text(path)
     return path
 
@@ -46,18 +48,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+#: Column types from narrow to wide, each with the form its texts have.
+_NUMBER_TYPES = (
+    ("int", r"^[+-]?[0-9]+$"),
+    ("bigint", r"^[+-]?[0-9]+$"),
+    ("decimal(38,0)", r"^[+-]?[0-9]+$"),
+    ("double", r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)$"),
+)
+
+
 def read_edges_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
     """Read ``source,destination`` lines with column types inferred from all values.
 
-    The two columns are named ``src`` and ``dst``; with ``infer`` off both are strings.
+    The columns are named ``src`` and ``dst``; a missing or empty field is null and further
+    fields are ignored, whatever the first line looks like.  Each column takes the narrowest
+    number type that fits all its values, else it is text.  With ``infer`` off both are text.
     """
-    df = (
-        spark.read.option("header", "false")
-        .option("sep", ",")
-        .option("inferSchema", "true" if infer else "false")
-        .csv(path)
-    )
-    if len(df.columns) < 2:
-        df = df.withColumn("_c1", F.lit(None).cast("string"))
-    first, second = df.columns[0], df.columns[1]
-    return df.select(F.col(first).alias("src"), F.col(second).alias("dst"))
+    df = spark.read.schema("src string, dst string").option("header", "false").option("sep", ",").csv(path)
+    if not infer:
+        return df
+    # Nulls fit every type; a column without values stays text.
+    fit = lambda c, kind, form: F.when(c.isNotNull(), c.rlike(form) & c.try_cast(kind).isNotNull())
+    fits = df.agg(*(
+        F.coalesce(F.bool_and(fit(F.col(c), kind, form)), F.lit(False)).alias(f"{c} {kind}")
+        for c in df.columns for kind, form in _NUMBER_TYPES
+    )).first()
+    kinds = {c: next((k for k, _ in _NUMBER_TYPES if fits[f"{c} {k}"]), "string") for c in df.columns}
+    return df.select(*(F.col(c).cast(kind).alias(c) for c, kind in kinds.items()))
