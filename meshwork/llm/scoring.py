@@ -127,46 +127,47 @@ def _canonical(text: bytes) -> bytes:
     return b" ".join([*words_of(text), bytes([END])])
 
 
+def _packed(counts: np.ndarray, kind: str) -> tuple[pa.Array, pa.Array]:
+    """The slots of a chunk that have counts, and their counts, as one row each."""
+    slots = np.flatnonzero(counts.any(0))
+    return (
+        pa.array([slots.astype("<u2").tobytes()], pa.binary()),
+        pa.array([np.ascontiguousarray(counts[:, slots]).astype(kind).tobytes()], pa.binary()),
+    )
+
+
 def count_steps(docs: DataFrame, code: ByteCode) -> np.ndarray:
     """Log odds of every slot of every table, in 16ths, from all steps of ``docs``."""
     size = TABLES << SLOT_BITS
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, size), np.int32)
-        waiting: list[list[np.ndarray]] = [[] for _ in range(TABLES)]
-
-        def settle() -> None:
-            for table, keys in enumerate(waiting):
-                if keys:
-                    found = np.bincount(np.concatenate(keys), minlength=2 << SLOT_BITS).reshape(2, -1)
-                    counts[:, table << SLOT_BITS : table + 1 << SLOT_BITS] += found
-                    keys.clear()
-
+        counts = np.zeros((TABLES, 2 << SLOT_BITS), np.int32)
         for batch in slices(batches, "text", BATCH_BYTES):
             steps = Steps(code, [_canonical(t) for t in texts(batch.column("text"))])
             for table, slots in enumerate(steps.slots):
-                waiting[table].append(slots | steps.turns.astype(np.uint32) << np.uint32(SLOT_BITS))
-            # A count over all slots pays only for many steps at once.
-            if sum(map(len, waiting[0])) > 1 << SLOT_BITS:
-                settle()
-        settle()
+                keys = np.sort(slots | steps.turns.astype(np.uint32) << np.uint32(SLOT_BITS))
+                first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+                counts[table, keys[first]] += np.diff(np.append(first, len(keys))).astype(np.int32)
+        counts = counts.reshape(TABLES, 2, -1).swapaxes(0, 1).reshape(2, size)
         task = TaskContext.get().partitionId()
         for start in range(0, size, CHUNK):
-            part = np.ascontiguousarray(counts[:, start : start + CHUNK])
+            part = counts[:, start : start + CHUNK]
             if part.any():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([start // CHUNK]), pa.array([task // 64]), pa.array([part.astype("<i4").tobytes()])],
-                    ["chunk", "part", "counts"],
+                    [pa.array([start // CHUNK]), pa.array([task // 64]), *_packed(part, "<i4")],
+                    ["chunk", "part", "slots", "counts"],
                 )
 
     def add(table: pa.Table, kind: str) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), kind).astype("<i8") for x in table.column("counts"))
+        total = np.zeros((2, CHUNK), np.int64)
+        for slots, counts in zip(table.column("slots"), table.column("counts")):
+            total[:, np.frombuffer(slots.as_py(), "<u2")] += np.frombuffer(counts.as_py(), kind).reshape(2, -1)
+        slots, counts = _packed(total, "<i8")
         return pa.table({
-            "chunk": table.column("chunk")[:1], "part": table.column("part")[:1],
-            "counts": pa.array([total.tobytes()], pa.binary()),
+            "chunk": table.column("chunk")[:1], "part": table.column("part")[:1], "slots": slots, "counts": counts,
         })
 
-    schema = "chunk bigint, part bigint, counts binary"
+    schema = "chunk bigint, part bigint, slots binary, counts binary"
     rows = docs.select("text").mapInArrow(work, schema)
     # In two steps, so that no task gathers the tables of all others.
     rows = rows.groupBy("chunk", "part").applyInArrow(lambda t: add(t, "<i4"), schema)
@@ -174,7 +175,8 @@ def count_steps(docs: DataFrame, code: ByteCode) -> np.ndarray:
     odds = np.zeros(size, np.int8)
     for row in rows.toLocalIterator():
         zeros, ones = np.frombuffer(row["counts"], "<i8").reshape(2, -1) + PRIOR
-        odds[row["chunk"] * CHUNK :][:CHUNK] = np.clip(np.round(16 * np.log(ones / zeros)), -127, 127)
+        found = row["chunk"] * CHUNK + np.frombuffer(row["slots"], "<u2").astype(np.int64)
+        odds[found] = np.clip(np.round(16 * np.log(ones / zeros)), -127, 127)
     return odds.reshape(TABLES, -1)
 
 
