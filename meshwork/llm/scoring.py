@@ -45,8 +45,8 @@ FIRST_WEIGHTS = 0.35, 0.0
 PRIOR = 0.4
 #: Slots in one row of the counts on their way between tasks.
 CHUNK = 1 << 14
-#: Text worked on at once; its steps should fit a processor's cache.
-BATCH_BYTES = 200_000
+#: Text worked on at once: enough that its documents learn side by side, step by step.
+BATCH_BYTES = 1 << 19
 END = 10
 _LEAD = bytes([END]) * max(ORDERS)
 
