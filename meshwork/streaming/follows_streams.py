@@ -116,62 +116,66 @@ def read_dedup(spark: SparkSession, out: str) -> DataFrame:
 
 # -- hourly follows with late-row cut-off --------------------------------------
 
+def _hourly_logs(spark: SparkSession, out: str) -> tuple[BatchLog, BatchLog, BatchLog]:
+    return (BatchLog(spark, f"{out}/counts", HOURLY_SCHEMA + ", batch BIGINT"),
+            BatchLog(spark, f"{out}/arrivals", "arrived_at TIMESTAMP"),
+            BatchLog(spark, f"{out}/closed", HOURLY_SCHEMA))
+
+
+def _whole_windows(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "window_end", "dst").agg(F.sum("follows").alias("follows"))
+
+
 def start_hourly_follows(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files: int | None = None, trigger_once: bool = True,
-                         allowed_lateness_hours: int = 2, watermark_slack_hours: int = 1,
-                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                         allowed_lateness_hours: int = 2) -> StreamingQuery:
     """Follows per account per event-time hour; rows arriving more than the
-    allowed lateness after their hour closes go to a side table instead.
-
-    The lateness rule is decided per row (arrival time against the window's
-    end), so the result does not depend on batch boundaries.  The watermark
-    only bounds the state: it trails the latest window end by the window, the
-    allowed lateness and some slack, so no counted row is ever behind it while
-    files arrive in arrival order.
+    allowed lateness after their hour ends go to a side table instead.
+
+    The lateness rule is decided per row, so neither batch boundaries nor a
+    client's fast clock exclude another row.  Each micro-batch saves its own
+    counts.  A window is published once, when a row has arrived that is too late
+    for it; :func:`finish_hourly_follows` publishes those still open when the
+    input ends.  If files arrive out of order, a row that still counts in a
+    published window adds to it.
     """
-    stream = follow_stream(spark, source, max_files)
-    hour_start = F.date_trunc("hour", "followed_at")
-    close = hour_start + F.expr(f"INTERVAL {1 + allowed_lateness_hours} HOURS")
-    counted = F.col("followed_at").isNotNull() & (F.col("arrived_at") <= close)
-    delay = f"{1 + allowed_lateness_hours + watermark_slack_hours} hours"
-    windows = (
-        stream.where(counted)
-        .withWatermark("followed_at", delay)
-        .groupBy(F.window("followed_at", "1 hour"), "dst")
-        .agg(F.count(F.lit(1)).alias("follows"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "dst", "follows")
-    )
-    table = VersionedTable(spark, f"{out}/windows", ["window_start", "dst"], HOURLY_SCHEMA, compact_every)
+    counts, arrivals, closed = _hourly_logs(spark, out)
     late = BatchLog(spark, f"{out}/late", FOLLOWS_SCHEMA)
-    q1 = _start(windows.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(i, b)),
-                f"{checkpoint}/windows", trigger_once)
-    late_rows = stream.where(~F.coalesce(counted, F.lit(False)))
-    q2 = _start(late_rows.writeStream.outputMode("append").foreachBatch(lambda b, i: late.append(i, b)),
-                f"{checkpoint}/late", trigger_once)
-    return _Both(q1, q2)
+    start = F.date_trunc("hour", "followed_at")
+    lateness = F.expr(f"INTERVAL {allowed_lateness_hours} HOURS")
+    end = start + F.expr("INTERVAL 1 HOUR")
+    counted = F.coalesce(F.col("arrived_at") <= end + lateness, F.lit(False))
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before = arrivals.read().agg(F.max("arrived_at")).first()[0]
+        late.append(batch_id, batch.where(~counted))
+        own = batch.where(counted).groupBy(start.alias("window_start"), end.alias("window_end"), "dst")
+        counts.append(batch_id, own.agg(F.count(F.lit(1)).alias("follows")).withColumn("batch", F.lit(batch_id).cast("bigint")))
+        now = batch.agg(F.max("arrived_at")).first()[0]
+        now = max((t for t in (before, now) if t is not None), default=None)
+        closes = F.col("window_end") + lateness
+        due = (closes < F.lit(now)) & (F.lit(before is None) | (closes >= F.lit(before)) | (F.col("batch") == batch_id))
+        closed.append(batch_id, _whole_windows(counts.read().where(due)))
+        # Saved last: a batch that is run again finds the same time before it.
+        arrivals.append(batch_id, batch.agg(F.max("arrived_at").alias("arrived_at")))
+
+    writer = follow_stream(spark, source, max_files).writeStream.foreachBatch(_persisted(sink))
+    return _start(writer, checkpoint, trigger_once)
 
-class _Both:
-    """Two queries that run together; waiting waits for both."""
-
-    def __init__(self, *queries: StreamingQuery):
-        self.queries = queries
-
-    def awaitTermination(self, timeout: float | None = None):
-        for q in self.queries:
-            q.awaitTermination(timeout) if timeout else q.awaitTermination()
-
-    def stop(self):
-        for q in self.queries:
-            q.stop()
 
-    def processAllAvailable(self):
-        for q in self.queries:
-            q.processAllAvailable()
+def finish_hourly_follows(spark: SparkSession, out: str, allowed_lateness_hours: int = 2) -> None:
+    """Publish the windows still open; call it once the input has ended for good."""
+    counts, arrivals, _ = _hourly_logs(spark, out)
+    last = arrivals.read().agg(F.max("arrived_at")).first()[0]
+    closes = F.col("window_end") + F.expr(f"INTERVAL {allowed_lateness_hours} HOURS")
+    still_open = counts.read().where(closes >= F.lit(last))
+    BatchLog(spark, f"{out}/last", HOURLY_SCHEMA).append(0, _whole_windows(still_open))
 
 
 def read_hourly_follows(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, f"{out}/windows", ["window_start", "dst"], HOURLY_SCHEMA).read()
+    """Published windows, one row per hour and account."""
+    closed, last = _hourly_logs(spark, out)[2], BatchLog(spark, f"{out}/last", HOURLY_SCHEMA)
+    return _whole_windows(closed.read().unionByName(last.read()))
 
 
 def read_late_follows(spark: SparkSession, out: str) -> DataFrame:

@@ -58,6 +58,10 @@ class VersionedTable:
     ``compact_every``-th version is written as a snapshot instead, so a reader
     never folds more than that many change sets.  ``compact_every=1`` makes
     every version a snapshot.
+
+    An additive table also takes a version older than its newest snapshot, such
+    as a day that was delivered late: its increments stay beside the snapshots
+    and are added by every reader.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType | str,
@@ -65,6 +69,7 @@ class VersionedTable:
         self.spark = spark
         self.snapshots = RoundStore(spark, f"{root}/snapshots", prefix="v", width=12)
         self.changes = RoundStore(spark, f"{root}/changes", prefix="v", width=12)
+        self.late = RoundStore(spark, f"{root}/late", prefix="v", width=12)
         self.keys = keys
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         self.values = [f.name for f in self.schema.fields if f.name not in keys]
@@ -73,7 +78,8 @@ class VersionedTable:
 
     def has(self, version: int) -> bool:
         return (self.snapshots.complete_attempt(version) is not None
-                or self.changes.complete_attempt(version) is not None)
+                or self.changes.complete_attempt(version) is not None
+                or self.late.complete_attempt(version) is not None)
 
     def _layout(self, version: int | None) -> tuple[int | None, list[int]]:
         """Newest snapshot at or before ``version`` and the change sets after it."""
@@ -86,13 +92,15 @@ class VersionedTable:
     def _stamped(self, df: DataFrame, version: int) -> DataFrame:
         return df.select(*self.schema.fieldNames(), F.lit(version).cast("bigint").alias("_version"))
 
+    def _change_rows(self, store: RoundStore, versions: list[int]) -> DataFrame:
+        change_schema = StructType(self.schema.fields + [StructField("_version", LongType())])
+        return self.spark.read.schema(change_schema).parquet(*[store.complete_attempt(v) for v in versions])
+
     def _resolve(self, base: int | None, changes: list[int], extra: DataFrame | None = None) -> DataFrame:
         """The table from a snapshot, change sets and (optionally) stamped new rows."""
         parts = []
         if changes:
-            change_schema = StructType(self.schema.fields + [StructField("_version", LongType())])
-            paths = [self.changes.complete_attempt(v) for v in changes]
-            parts.append(self.spark.read.schema(change_schema).parquet(*paths))
+            parts.append(self._change_rows(self.changes, changes))
         if extra is not None:
             parts.append(extra)
         snapshot = None if base is None else self.snapshots.load(base, self.schema)
@@ -126,7 +134,8 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: newest); empty if there is none."""
-        return self._resolve(*self._layout(version))
+        late = [v for v in self.late.numbers() if version is None or v <= version]
+        return self._resolve(*self._layout(version), self._change_rows(self.late, late) if late else None)
 
     def write(self, version: int, df: DataFrame) -> None:
         """Write ``df`` as the whole table at ``version`` (skipped if it exists)."""
@@ -142,8 +151,13 @@ class VersionedTable:
         """
         if self.has(version):
             return False
-        base, changes = self._layout(version - 1)
         stamped = self._stamped(updates, version)
+        if any(v > version for v in self.snapshots.numbers()):
+            if self.fold is None:
+                raise ValueError(f"version {version} is older than the newest snapshot")
+            self.late.save(version, stamped)
+            return True
+        base, changes = self._layout(version - 1)
         if len(changes) + 1 < self.compact_every:
             self.changes.save(version, stamped)
         else:

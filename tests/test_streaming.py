@@ -72,6 +72,7 @@ def test_dedup_hourly_and_pairs(follows_in_two_parts):
     out = _restart_run(fs.start_dedup, spark, f"{scratch}/d", src, rows)
     assert fs.read_dedup(spark, out).count() == len(set(rows))
     out = _restart_run(fs.start_hourly_follows, spark, f"{scratch}/w", src, [])
+    fs.finish_hourly_follows(spark, out)
     got = {(r["window_start"], r["dst"]): r["follows"] for r in fs.read_hourly_follows(spark, out).collect()}
     h = dt.timedelta(hours=1)
     assert got == {(T0, 13): 3, (T0, 4): 1, (T0 + 5 * h, 13): 1, (T0 + 26 * h, 7): 1, (T0 + 50 * h, 13): 1}
@@ -83,6 +84,33 @@ def test_dedup_hourly_and_pairs(follows_in_two_parts):
     assert pairs[(3, 13)]["first_followed_at"] is None and len(pairs) == 7
 
 
+def test_hourly_windows_close_once_and_a_fast_clock_excludes_nobody(spark, scratch):
+    src, h = f"{scratch}/fast", dt.timedelta(hours=1)
+    batches = [[(1, 7, T0 + 48 * h, T0, "web"), (2, 7, T0, T0, "web")],
+               [(3, 7, T0 + h / 2, T0 + 2 * h, "web"), (4, 7, T0, T0 + 3 * h, "web")],
+               [(5, 7, T0, T0 + 4 * h, "web")]]
+    seen = []
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA).write.parquet(f"{src}/batch={n}")
+        fs.start_hourly_follows(spark, src, f"{scratch}/fo", f"{scratch}/fc").awaitTermination()
+        seen.append({r["window_start"]: r["follows"] for r in fs.read_hourly_follows(spark, f"{scratch}/fo").collect()})
+    assert seen == [{}, {}, {T0: 3}]
+    fs.finish_hourly_follows(spark, f"{scratch}/fo")
+    got = {r["window_start"]: r["follows"] for r in fs.read_hourly_follows(spark, f"{scratch}/fo").collect()}
+    assert got == {T0: 3, T0 + 48 * h: 1}
+    assert [r["src"] for r in fs.read_late_follows(spark, f"{scratch}/fo").collect()] == [5]
+
+
+def test_day_delivered_after_a_later_snapshot_counts_once(spark, scratch):
+    table = daily_merge.saved_table(spark, f"{scratch}/days", compact_every=2)
+    counts = spark.createDataFrame([(1, 1)], "id BIGINT, followers BIGINT")
+    merged = []
+    for day in (1, 2, 4, 5, 3, 6, 7, 3):
+        merged.append(daily_merge.merge_day(table, dt.date(2026, 3, day), counts))
+    assert merged == [True] * 7 + [False]
+    assert [tuple(r) for r in table.read().collect()] == [(1, 7, dt.date(2026, 3, 7))]
+
+
 def test_point_assignment_stream(spark, scratch):
     src = f"{scratch}/points"
     rows = [(1, 0.0, 0.0, T0), (2, None, 1.0, T0), (3, 9.0, 1.0, T0), (4, 5.0, 0.0, T0)]
