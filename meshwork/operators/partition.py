@@ -196,3 +196,21 @@ def cluster_sizes(assignments: DataFrame) -> DataFrame:
 
 def depth_profile(assignments: DataFrame) -> DataFrame:
     return assignments.groupBy("cluster", "depth").agg(F.count(F.lit(1)).alias("vertices"))
+
+
+def round_profile(adjacency: DataFrame, assignments: DataFrame, max_hops: int) -> DataFrame:
+    """Per round, the vertices newly labelled and the list entries along which they send next.
+
+    Every round up to ``max_hops`` has a row; nothing follows the last one, so it sends nothing.
+    """
+    size = F.coalesce(F.size(F.array_compact("neighbors")), F.lit(0)).cast("bigint")
+    entries = adjacency.groupBy("id").agg(F.sum(size).alias("entries"))
+    found = assignments.where("depth IS NOT NULL").join(entries, "id", "left").groupBy("depth").agg(
+        F.count(F.lit(1)).alias("vertices"), F.sum("entries").alias("entries")
+    )
+    rounds = adjacency.sparkSession.range(max_hops + 1).select(F.col("id").cast("int").alias("depth"))
+    return rounds.join(F.broadcast(found), "depth", "left").select(  # one row per round
+        F.col("depth").alias("round"),
+        F.coalesce("vertices", F.lit(0)).cast("bigint").alias("vertices"),
+        F.when(F.col("depth") < max_hops, F.coalesce("entries", F.lit(0))).otherwise(0).cast("bigint").alias("entries"),
+    )

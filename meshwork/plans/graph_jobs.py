@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from meshwork.operators import adjacency as adj
 from meshwork.operators import partition as part
 from meshwork.operators import paths
+from meshwork.plans import landed_jobs
 from meshwork.session import work_dir
+from meshwork.sources import landed
 from meshwork.sources.tables import read_table
 from meshwork.sources.text import read_lines, read_tsv, write_ordered_lines, write_tsv
 
@@ -120,6 +122,34 @@ WITH e AS (SELECT DISTINCT a, b FROM (SELECT id AS a, unnest(neighbors) AS b FRO
 SELECT x.a AS src, y.b AS dst, count(*) AS paths FROM e x JOIN e y ON x.b = y.a GROUP BY 1, 2
 """
 
+_FROM_LINES = f"""
+WITH adjacency AS (
+  SELECT row_number() OVER (ORDER BY path, line_no) AS pos, id, neighbors FROM ({landed_jobs.READ_ADJACENCY_LINES_SQL})
+  WHERE id >= 0 AND len(list_filter(neighbors, lambda x: x < 0)) = 0)
+"""
+ADJACENCY_FROM_LINES_PARTITION_SQL = _FROM_LINES + BFS_PARTITION_SIZES_SQL.strip()
+LABEL_PARTITIONS_FROM_LINES_SQL = f"""{_FROM_LINES}
+SELECT 'max_label' AS variant, cluster, size FROM ({MAX_LABEL_PARTITION_SIZES_SQL})
+UNION ALL SELECT 'first_label', cluster, size FROM ({FIRST_LABEL_PARTITION_SIZES_SQL})
+"""
+
+
+def _profile_sql(variant: str, assignments: str, hops: int) -> str:
+    return f"""
+SELECT '{variant}' AS variant, CAST(r AS INTEGER) AS round, count(a.id) AS vertices,
+  CAST(CASE WHEN r < {hops} THEN coalesce(sum(e.entries), 0) ELSE 0 END AS BIGINT) AS entries
+FROM range({hops} + 1) t(r) LEFT JOIN ({assignments}) a ON a.depth = r
+LEFT JOIN (SELECT id, sum(len(list_filter(neighbors, lambda x: x IS NOT NULL))) AS entries
+           FROM adjacency GROUP BY id) e ON e.id = a.id
+GROUP BY r"""
+
+
+PARTITION_FRONTIER_PROFILE_SQL = " UNION ALL ".join((
+    _profile_sql("bfs", BFS_ASSIGNMENTS_SQL, 8),
+    _profile_sql("max_label", MAX_LABEL_ASSIGNMENTS_SQL, 6),
+    _profile_sql("first_label", MAX_LABEL_ASSIGNMENTS_SQL, 6),
+))
+
 
 def _adjacency(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "adjacency", "pos", "id", "neighbors")
@@ -208,6 +238,63 @@ def first_label_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
     return read_tsv(spark, f"{base}/sizes", "cluster BIGINT, size BIGINT").orderBy("cluster")
 
 
+def _graph_from_lines(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Landed adjacency lines, parsed once and saved; bad ones go to a quarantine table."""
+    parsed = landed.parse_graph(read_table(spark, root, "landed_lines", "path", "line_no", "line"))
+    landed.rejected(parsed).write.parquet(f"{folder}/quarantine")
+    landed.accepted(parsed, "path", "line_no", "id", "neighbors").write.parquet(f"{folder}/lines")
+    return spark.read.parquet(f"{folder}/lines")
+
+
+def _sizes_from_lines(spark: SparkSession, lines: DataFrame, variant: part.Variant, folder: str) -> DataFrame:
+    """Cluster sizes of a partition whose seeds stand on the first lines by path and number."""
+    seeds = lines.orderBy("path", "line_no").limit(variant.seeds).select("id").distinct()
+    if variant.drop_seed_zero:
+        seeds = seeds.where("id <> 0")
+    return part.cluster_sizes(part.assign(spark, lines, variant, f"{folder}/rounds", seeds))
+
+
+def adjacency_from_lines_partition(spark: SparkSession, root: str) -> DataFrame:
+    """The breadth-first partition from landed text; sizes are also written as ``cluster<TAB>size``."""
+    folder = work_dir(spark, "bfs-from-lines")
+    sizes = _sizes_from_lines(spark, _graph_from_lines(spark, root, folder), part.BFS, folder)
+    write_tsv(sizes, f"{folder}/sizes")
+    return read_tsv(spark, f"{folder}/sizes", "cluster BIGINT, size BIGINT")
+
+
+def label_partitions_from_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Both label-passing partitions from landed text, with their sizes written as text.
+
+    Largest-label sizes are ``(cluster,size)`` lines, first-label sizes ``cluster<TAB>size``
+    lines by ascending cluster.
+    """
+    folder = work_dir(spark, "labels-from-lines")
+    lines = _graph_from_lines(spark, root, folder)
+    found = []
+    for name, variant, form in (("max_label", part.MAX_LABEL, "(%d,%d)"), ("first_label", part.FIRST_LABEL, "%d\t%d")):
+        _sizes_from_lines(spark, lines, variant, f"{folder}/{name}").write.parquet(f"{folder}/{name}/sizes")
+        sizes = spark.read.parquet(f"{folder}/{name}/sizes")
+        text = sizes.select("cluster", F.format_string(form, "cluster", "size").alias("line"))
+        write_ordered_lines(text, f"{folder}/{name}/text", "cluster")
+        found.append(sizes.select(F.lit(name).alias("variant"), "cluster", "size"))
+    return found[0].unionByName(found[1])
+
+
+def partition_frontier_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per partition and round, the vertices newly labelled and the entries they send along.
+
+    Ties decide labels but not distances, so both label-passing partitions share one run.
+    """
+    graph = _adjacency(spark, root)
+    profile = lambda variant, folder: part.round_profile(
+        graph, part.assign(spark, graph, variant, work_dir(spark, folder)), variant.max_hops
+    )
+    labels = profile(part.MAX_LABEL, "label-rounds").select(
+        F.explode(F.array(F.lit("max_label"), F.lit("first_label"))).alias("variant"), "*"
+    )
+    return profile(part.BFS, "bfs-rounds").select(F.lit("bfs").alias("variant"), "*").unionByName(labels)
+
+
 def partition_edge_cut(spark: SparkSession, root: str) -> DataFrame:
     """Entries within and between clusters of the largest-label partition."""
     a = _adjacency(spark, root)

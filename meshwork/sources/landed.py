@@ -85,7 +85,7 @@ def edge_columns(line: Column) -> tuple[Column, Column, Column]:
 
 
 def adjacency_columns(line: Column) -> tuple[Column, Column, Column]:
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.regexp_replace(line, r",+\z", "")
     values = F.transform(split_fields(stripped, ","), lambda x: strict_long(x))
     vid = F.get(values, 0)
     neighbors = F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))
@@ -150,6 +150,13 @@ def parse_adjacency(landed: DataFrame) -> DataFrame:
     )
 
 
+def parse_graph(landed: DataFrame) -> DataFrame:
+    """Adjacency lines for partitioning, where negative ids are bad too: -1 stands for no label."""
+    negative = (F.col("id") < 0) | F.exists("neighbors", lambda x: x < 0)
+    reason = F.coalesce("reason", F.when(negative, F.lit("a vertex id is negative")))
+    return parse_adjacency(landed).withColumn("reason", reason)
+
+
 def parse_points(landed: DataFrame, dataset: str = POINTS) -> DataFrame:
     x, y, reason = xy_columns(F.col("line"))
     return lines_of(landed, dataset).select(*_keep(landed), x.alias("x"), y.alias("y"), reason.alias("reason"))
