@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meshwork.operators import adjacency as adj
 from meshwork.operators import partition as part
 from meshwork.operators import paths
+from meshwork.operators import triangles
 from meshwork.plans import landed_jobs
 from meshwork.session import work_dir
 from meshwork.sources import landed
@@ -150,6 +151,18 @@ PARTITION_FRONTIER_PROFILE_SQL = " UNION ALL ".join((
     _profile_sql("first_label", MAX_LABEL_ASSIGNMENTS_SQL, 6),
 ))
 
+LINK_TRIANGLES_SQL = """
+WITH e AS (SELECT id, unnest(neighbors) AS n FROM adjacency),
+  l AS (SELECT DISTINCT least(id, n) AS a, greatest(id, n) AS b FROM e WHERE id <> n),
+  v AS (SELECT id FROM adjacency WHERE id IS NOT NULL UNION SELECT n FROM e WHERE n IS NOT NULL),
+  d AS (SELECT id, count(*) AS links FROM (SELECT unnest([a, b]) AS id FROM l) GROUP BY id),
+  t AS (SELECT x.a, x.b, y.b AS c FROM l x JOIN l y ON x.b = y.a JOIN l z ON z.a = x.a AND z.b = y.b),
+  k AS (SELECT id, count(*) AS triangles FROM (SELECT unnest([a, b, c]) AS id FROM t) GROUP BY id)
+SELECT v.id, coalesce(links, 0) AS links, coalesce(triangles, 0) AS triangles,
+  CASE WHEN links >= 2 THEN coalesce(triangles, 0) / (links * (links - 1) / 2) END AS closeness
+FROM v LEFT JOIN d ON d.id = v.id LEFT JOIN k ON k.id = v.id
+"""
+
 
 def _adjacency(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "adjacency", "pos", "id", "neighbors")
@@ -322,3 +335,8 @@ def two_hop_path_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_two_hop_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of vertices each declared vertex reaches in one or two steps."""
     return paths.approx_two_hop_reach(_adjacency(spark, root))
+
+
+def link_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """Every vertex's links and triangles, and how closely its neighbours are linked."""
+    return triangles.vertex_triangles(_adjacency(spark, root), work_dir(spark, "triangles"))
