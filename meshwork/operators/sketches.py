@@ -1,6 +1,6 @@
 """Approximate statistics of the follow table with mergeable sketches.
 
-* distinct followers per account: a HyperLogLog sketch per account built with
+* distinct followers per account: a theta sketch per account built with
   partial aggregation (sketches from each map task are unioned after the
   shuffle), so a popular account costs one sketch per task, never its whole
   follower list;
@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from meshwork.operators.degrees import in_degrees
 
-# log2 of the HLL register count: 2^14 registers give about 0.8% relative
-# standard error; small sets stay in the sketch's exact list/set modes.
+# log2 of the hashes a sketch keeps: sets of up to 2^14 values are counted one by
+# one, larger ones with about 0.8% relative standard error.
 DISTINCT_LG_K = 14
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, lg_k: int = DISTINCT_LG_K,
                             key_name: str = "id", out: str = "distinct") -> DataFrame:
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    sketch = F.theta_sketch_agg(F.col(value), lg_k)
     return df.groupBy(F.col(key).alias(key_name)).agg(
-        F.round(F.hll_sketch_estimate(sketch)).cast("bigint").alias(out)
+        F.round(F.theta_sketch_estimate(sketch)).cast("bigint").alias(out)
     )
 
 

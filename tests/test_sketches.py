@@ -11,6 +11,11 @@ def test_distinct_estimates_exact_for_small_sets(spark):
     assert all(abs(est[k] - k) <= 0.03 * k for k in range(101, 121))
 
 
+def test_every_one_of_many_small_sets_is_exact(spark):
+    df = spark.range(500_000).selectExpr("id % 5000 AS dst", "id AS src")
+    assert sketches.approx_distinct_per_key(df, "dst", "src").where("distinct <> 100").count() == 0
+
+
 def test_distinct_estimate_error_for_large_set(spark):
     df = spark.range(0, 50_000).select(F.lit(1).alias("dst"), F.col("id").alias("src"))
     est = sketches.approx_distinct_per_key(df, "dst", "src").first()["distinct"]
