@@ -62,8 +62,9 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts, score and verdict of the quality rules for every document."""
     docs = read_table(spark, root, "documents", "doc_id", "text")
-    trusted = quality.trusted_ids(read_table(spark, root, "labels", "doc_id", "quality", "toxic"))
-    return quality.with_quality(docs, quality.log_ratios(docs, trusted)).select("doc_id", "quality.*")
+    labels = read_table(spark, root, "labels", "doc_id", "quality", "toxic")
+    ratios, toxic = quality.log_ratios(docs, quality.trusted_ids(labels)), quality.toxic_words(docs, labels)
+    return quality.with_quality(docs, ratios, toxic=toxic).select("doc_id", "quality.*")
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:

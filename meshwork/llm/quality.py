@@ -5,12 +5,17 @@ buckets, one of trusted documents and one of the whole corpus, give every bucket
 ratio; a document's score is the mean over its words and pairs, so long and short texts
 compare.  Every document is held against one fixed threshold: no sampling, no random draw.
 
+A mean hides a few abusive words in a long text, so single words are judged too.  Labelled
+documents show which words toxic texts use and others don't, and one of these is enough to
+reject a document.
+
 Everything here is built from DataFrame functions, and texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,6 +28,11 @@ BUCKETS = 10_000
 #: Labelled documents taken as trusted text at most; the corpus side always counts every document.
 TRUSTED_DOCUMENTS = 20_000
 THRESHOLD = -0.08
+#: Toxic documents, and as many others, from which toxic words are learned at most.
+TOXIC_DOCUMENTS = 20_000
+#: A toxic word's least log-likelihood ratio (G squared) against one that both kinds use alike, and
+#: the least log of its share of toxic documents over its share of the others.
+TOXIC_EVIDENCE, TOXIC_RATIO = 20.0, 3.0
 
 
 def words(text: Column) -> Column:
@@ -43,8 +53,39 @@ def _hashed(docs: DataFrame) -> DataFrame:
 
 def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
     """Ids of at most ``most`` documents labelled good and not toxic, chosen by a hash of the id."""
-    good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0) & F.col("doc_id").isNotNull())
-    return good.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return _some_ids(labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)), most)
+
+
+def _some_ids(labels: DataFrame, most: int) -> DataFrame:
+    ids = labels.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def _letter_runs(text: Column) -> Column:
+    """Hashes of the different words in a text, in lower case and without marks around them."""
+    runs = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    return F.transform(F.array_distinct(runs), lambda w: F.xxhash64(w))
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame, most: int = TOXIC_DOCUMENTS) -> list[int]:
+    """Hashes of the words that mark toxic documents, learned from at most ``most`` of each kind.
+
+    Without documents of both kinds there are none.
+    """
+    toxic = _some_ids(labels.where("toxic = 1"), most).withColumn("_toxic", F.lit(1))
+    others = _some_ids(labels.where("toxic = 0"), most).withColumn("_toxic", F.lit(0))
+    marks = F.broadcast(toxic.union(others))
+    sizes = {r["_toxic"]: r["count"] for r in docs.join(marks, "doc_id").groupBy("_toxic").count().collect()}
+    if len(sizes) < 2:
+        return []
+    words = docs.select("doc_id", "text").join(marks, "doc_id").select("_toxic", F.explode(_letter_runs(F.col("text"))).alias("word"))
+    counts = words.groupBy("word").agg(F.sum("_toxic").alias("a"), F.sum(1 - F.col("_toxic")).alias("b"))
+    share, n = sizes[1] / (sizes[0] + sizes[1]), F.col("a") + F.col("b")
+    part = lambda k, expected: F.when(k > 0, k * F.log(k / (n * expected))).otherwise(0.0)
+    evidence = 2 * (part(F.col("a"), share) + part(F.col("b"), 1 - share))
+    ratio = F.log((F.col("a") + 0.5) / (sizes[1] + 1)) - F.log((F.col("b") + 0.5) / (sizes[0] + 1))
+    found = counts.where((evidence >= TOXIC_EVIDENCE) & (ratio >= TOXIC_RATIO)).select("word")
+    return sorted(r["word"] for r in found.collect())
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -95,11 +136,13 @@ def _repeated_words(bits: Column) -> Column:
     ))[0])[0]
 
 
-def with_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+def with_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD,
+                 toxic: Sequence[int] = ()) -> DataFrame:
     """Adds the struct column ``quality`` to every document.
 
-    Its fields: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    score, kept``.  A null or wordless text has zero counts and fails.  An input column named
+    Its fields: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_toxic_words,
+    base_failed, score, kept``.  A text with any of the ``toxic`` words (see
+    :func:`toxic_words`) is not kept; ``n_toxic_words`` counts the different ones.  A null or wordless text has zero counts and fails.  An input column named
     ``quality`` is replaced; all other columns stay, and repeated rows are judged each.
     """
     rows = _hashed(docs.withColumn("_text", F.coalesce("text", F.lit(""))))
@@ -111,6 +154,9 @@ def with_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHO
         "n_symbols": F.length("_text") - F.length(F.regexp_replace("_text", SYMBOLS, "")),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": _repeated_words(F.col("_bits")),
+        "n_toxic_words": F.size(F.array_intersect(
+            _letter_runs(F.col("_text")), F.from_json(F.lit(json.dumps([*toxic])), "array<bigint>")
+        )) if toxic else F.lit(0),
     }
     table = F.from_json(F.lit(json.dumps(ratios.tolist())), "array<double>")
     ratio = lambda h: F.get(table, F.pmod(h, F.lit(len(ratios))).cast("int"))
@@ -131,5 +177,5 @@ def with_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHO
     score = F.when(n_words == 0, 0.0).otherwise(F.col("_total") / (2 * n_words))
     return rows.withColumn("quality", F.struct(
         *(F.col(f"_{name}").alias(name) for name in counts), failed.alias("base_failed"), score.alias("score"),
-        (~failed & (score >= threshold) & (F.col("_row") >= 0)).alias("kept"),
+        (~failed & (score >= threshold) & (F.col("_n_toxic_words") == 0) & (F.col("_row") >= 0)).alias("kept"),
     )).drop(*(f"_{name}" for name in counts), "_total", "_row")

@@ -75,6 +75,19 @@ def test_quality_prefers_trusted_words(spark):
     assert not quality.log_ratios(docs, quality.trusted_ids(labels.limit(0))).any()
 
 
+def test_one_toxic_word_rejects_a_long_text(spark):
+    # Made up for the test: "blorp" stands for an insult that labelled toxic texts share.
+    rng = random.Random(4)
+    calm = lambda: [f"word{rng.randrange(25)}" for _ in range(300)]
+    texts = [" ".join([*calm(), "You Blorp!" if i % 4 == 0 else "you friend!", *calm()]) for i in range(120)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(80)], "doc_id bigint, quality int, toxic int")
+    ratios, toxic = quality.log_ratios(docs, quality.trusted_ids(labels)), quality.toxic_words(docs, labels)
+    rows = quality.with_quality(docs, ratios, toxic=toxic).select("doc_id", "quality.*").collect()
+    assert all(r["kept"] == (r["doc_id"] % 4 != 0) == (r["n_toxic_words"] == 0) for r in rows)
+    assert quality.toxic_words(docs, labels.where("toxic = 0")) == []
+
+
 def test_near_copies(spark, texts):
     rows = simhash.near_copies(documents(spark, texts)).collect()
     assert len(rows) == len(texts)
