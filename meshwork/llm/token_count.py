@@ -34,6 +34,15 @@ def _byte_names() -> list[str]:
 BYTE_NAMES = dict(enumerate(_byte_names()))
 
 
+def _steps(word: str) -> list[str]:
+    """A word's characters, the last one together with the mark of the word's end.
+
+    As one step, they can't come apart: a piece that stops between them would leave the mark
+    alone, which is no piece.
+    """
+    return [*word[:-1], word[-1:] + END]
+
+
 class PieceCounter:
     """Trie over pieces of characters, with failure links and counts of popped pieces."""
 
@@ -42,9 +51,7 @@ class PieceCounter:
         piece = [False]
         for text in pieces:
             node = 0
-            # The mark of a word's end is one step of its own.
-            steps = [*text.removesuffix(END), END] if text.endswith(END) else text
-            for step in steps:
+            for step in _steps(text.removesuffix(END)) if text.endswith(END) else text:
                 if step not in self.child[node]:
                     self.child[node][step] = len(self.child)
                     self.child.append({})
@@ -71,7 +78,7 @@ class PieceCounter:
         """Pieces of one word; a word that the vocabulary can't spell counts as one."""
         child, fail, popped = self.child, self.fail, self.popped
         node = total = 0
-        for step in (*word, END):
+        for step in _steps(word):
             while step not in child[node]:
                 total += popped[node]
                 node = fail[node]

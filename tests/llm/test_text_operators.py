@@ -216,6 +216,14 @@ def test_token_counts(spark, texts, tokenizer):
         assert (row["n_words"], row["n_tokens"]) == (len(words), sum(map(greedy, words)))
 
 
+def test_word_ends_without_a_final_form(tokenizer):
+    counter = token_count.PieceCounter([*json.loads(tokenizer)["model"]["vocab"]])
+    named = lambda word: word.encode().decode("latin-1").translate(token_count.BYTE_NAMES)
+    assert counter.count(named("für")) == 3
+    small = token_count.PieceCounter(["a", "b", "ab", "a</w>", "b</w>", "ba</w>"])
+    assert [small.count(w) for w in ("ab", "aba", "abab", "bba", "a")] == [2, 2, 3, 2, 1]
+
+
 def test_parts_encode_like_whole_texts(tokenizer):
     from tokenizers import Tokenizer
 
