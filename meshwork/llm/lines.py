@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 
 from meshwork.llm.text import slices
 
-LEAST_CHARS = 20
 
-
-def _units(docs: DataFrame, separator: str, least_chars: int) -> DataFrame:
-    """``doc_id, start, length, digest`` of every unit that is long enough."""
+def _units(docs: DataFrame, separator: str) -> DataFrame:
+    """``doc_id, start, length, digest`` of every unit that isn't blank."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -30,7 +28,7 @@ def _units(docs: DataFrame, separator: str, least_chars: int) -> DataFrame:
                 start = 0
                 for unit in (text or "").split(separator):
                     plain = " ".join(unit.lower().split())
-                    if len(plain) >= least_chars:
+                    if plain:
                         rows.append(row)
                         starts.append(start)
                         lengths.append(len(unit))
@@ -46,18 +44,17 @@ def _units(docs: DataFrame, separator: str, least_chars: int) -> DataFrame:
     return docs.mapInArrow(split, f"doc_id {kind}, start bigint, length bigint, digest binary")
 
 
-def dedup_lines(docs: DataFrame, separator: str = "\n", least_chars: int = LEAST_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, separator: str = "\n") -> DataFrame:
     """One row per document: ``doc_id, text, removed``.
 
     ``separator`` cuts texts into units: a line break for lines, two for paragraphs.  ``removed``
     lists the ``(start, length)`` of removed units in characters of the input text, in order;
-    a separator behind a removed unit goes with it.  Units shorter than ``least_chars`` after
-    normalising stay.  A null text has no units and stays null.  Rows that share a ``doc_id``
+    a separator behind a removed unit goes with it.  Blank units stay, all others count, however short.  A null text has no units and stays null.  Rows that share a ``doc_id``
     count as one document: a repeated row's lines stay in both or go from both.  Other columns
     are not read.
     """
     docs = docs.select("doc_id", "text")
-    units = _units(docs, separator, least_chars)
+    units = _units(docs, separator)
     place = F.struct("doc_id", "start")
     repeated = units.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
     later = units.join(repeated.where("n > 1").drop("n"), "digest").where(place > F.col("first"))

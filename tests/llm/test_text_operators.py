@@ -238,10 +238,16 @@ def test_repeated_lines(spark):
     line, other = "A line that is long enough", "another line that is long enough"
     texts = [None, f"{line}\nshort\n{other}", f"short\n  a LINE that is  long enough\nrest", f"{other}\n{other}\nend", ""]
     rows = {r["doc_id"]: r for r in lines.dedup_lines(documents(spark, texts)).collect()}
-    assert [rows[i]["text"] for i in range(5)] == [None, texts[1], "short\nrest", "end", ""]
+    assert [rows[i]["text"] for i in range(5)] == [None, texts[1], "rest", "end", ""]
     assert [(s["start"], s["length"]) for s in rows[3]["removed"]] == [(0, 32), (33, 32)]
 
 
+def test_repeated_lines_of_any_length(spark):
+    texts = ["今日は雨です。\n\n}", "今日は雨です。\n\n \n}\nb", "b\n\nc"]
+    rows = {r["doc_id"]: r["text"] for r in lines.dedup_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(3)] == [texts[0], "\n \nb", "\nc"]
+
+
 def test_url_verdicts(spark):
     rules = [urls.Rule("allow", "com", "/"), urls.Rule("block", "a.com", "/x/")]
     cases = {
