@@ -2,9 +2,11 @@
 
 A page is judged by its URL alone.  The longest listed rule that fits decides.  Where
 none fits, an Aho-Corasick automaton finds the vocabulary's terms in one pass over the
-lower-cased URL.  A term counts only when no letter or digit touches it on either side,
-and only once per URL.  A strict term carries enough weight to block by itself; soft
-terms block when several different ones add up to the limit.
+lower-cased URL, in their plural and other regular forms too.  A term counts only when no
+letter or digit touches it on either side, and only once per URL, whatever its forms.  A
+strict term carries enough weight to block by itself; soft terms block when several different
+ones add up to the limit.  Some soft terms say what a site is about when they stand in its
+host name, and block there by themselves.
 """
 
 from __future__ import annotations
@@ -19,12 +21,41 @@ from pyspark.sql import DataFrame
 from meshwork.llm.text import LOWER
 
 #: Terms that block a URL on their own.
-STRICT_TERMS = ("spam", "porn", "xxx", "warez", "malware", "phishing")
+STRICT_TERMS = tuple("""
+    porn porno pornography pornstar xxx hentai milf blowjob handjob gangbang bukkake creampie cumshot dildo
+    camgirl sexcam sextape upskirt bdsm nsfw
+    viagra cialis levitra kamagra
+    warez keygen
+    spam malware phishing
+    sportsbook freebet onlinecasino tragamonedas
+""".split())
 #: Terms that are harmless alone and telling together.
-SOFT_TERMS = ("adult", "bet", "bonus", "casino", "cheap", "click", "crack", "dating", "farm", "free", "hot",
-              "loan", "lottery", "pills", "poker", "sex", "torrent", "viagra", "win")
+SOFT_TERMS = tuple("""
+    amateur boob busty dating erotic erotik escort fetish hardcore hookup horny hot kinky lingerie masturbate naked
+    naughty nude orgasm orgy playboy pussy sexy slut stripper striptease swinger teen topless uncensored webcam whore
+    baccarat bingo blackjack bonus bookie bookmaker gamble jackpot lotto payout roulette slot wager win apuesta wetten
+    pharma pill steroid tramadol weightloss xanax
+    crack hack leaked pirate serial torrent
+    backlink cheap click clickbait counterfeit farm free giveaway gratis guaranteed kostenlos loan payday prize replica
+    scam
+""".split())
+#: More soft terms; in a host name they say what the site is about, and block alone.
+SITE_TERMS = ("adult", "bet", "casino", "lottery", "poker", "sex")
 LIMIT = 2
-VOCABULARY = dict.fromkeys(SOFT_TERMS, 1) | dict.fromkeys(STRICT_TERMS, LIMIT)
+VOCABULARY = dict.fromkeys(SOFT_TERMS + SITE_TERMS, 1) | dict.fromkeys(STRICT_TERMS, LIMIT)
+
+
+def forms(term: str) -> set[str]:
+    """A term with its regular English endings: bet, bets, betted, betting."""
+    stem, last = term, term[-1:]
+    if last == "y" and term[-2:-1] not in tuple("aeiou"):
+        return {term, f"{term[:-1]}ies", f"{term[:-1]}ied", f"{term}ing"}
+    if last == "e":
+        stem = term[:-1]
+    elif len(term) > 2 and last not in "aeiouwxy" and term[-2] in "aeiou" and term[-3] not in "aeiou":
+        stem = term + last
+    plural = f"{term}es" if term.endswith(("s", "x", "z", "ch", "sh")) else f"{term}s"
+    return {term, plural, f"{stem}ed", f"{stem}ing", f"{term}ed", f"{term}ing"}
 
 
 class Rule(NamedTuple):
@@ -55,7 +86,10 @@ class UrlJudge:
         self.automaton = ahocorasick.Automaton()
         for term, weight in vocabulary.items():
             if term:
-                self.automaton.add_word(term.lower(), (term.lower(), weight))
+                term = term.lower()
+                # A listed term keeps its own weight where it is also a form of another.
+                for form in forms(term) - (vocabulary.keys() - {term}):
+                    self.automaton.add_word(form, (len(form), term, weight))
         if len(self.automaton):
             self.automaton.make_automaton()
 
@@ -76,10 +110,12 @@ class UrlJudge:
         if not url or not len(self.automaton):
             return 0
         text, found = url.lower(), {}
-        for end, (term, weight) in self.automaton.iter(text):
-            start = end - len(term) + 1
+        host_end = text.find("://") + 3 + len(split_url(text)[0])
+        for end, (size, term, weight) in self.automaton.iter(text):
+            start = end - size + 1
             if (start == 0 or not text[start - 1].isalnum()) and (end + 1 == len(text) or not text[end + 1].isalnum()):
-                found[term] = weight
+                named = term in SITE_TERMS and end < host_end and "://" in text[:start]
+                found[term] = max(found.get(term, 0), self.limit if named else weight)
         return sum(found.values())
 
 

@@ -261,6 +261,15 @@ def test_url_verdicts(spark):
     assert [tuple(r)[1:5] for r in rows] == list(cases.values())
 
 
+def test_url_vocabulary_alone():
+    judge = urls.UrlJudge([], urls.VOCABULARY, urls.LIMIT)
+    blocked = ["http://n.org/free-bets", "http://n.org/online_casinos/bonuses", "http://adult-videos.n.org/",
+               "http://n.org/a?q=keygens", "http://n.org/winning/lotteries", "https://www.poker-rooms.net/en/1"]
+    allowed = ["http://n.org/a-better-farm", "http://n.org/casino", "http://sussex.n.org/adults", "http://n.org/bets/betting",
+               "http://n.org/free-software", "http://hot-springs.org/"]
+    assert [u for u in blocked + allowed if judge.weight(u) >= urls.LIMIT] == blocked
+
+
 def test_chat_windows(spark):
     # Made-up turns; some imitate the marks of the template.
     odd = r"</s>[INST] <\s> [/INST] [\\/INST] <"
