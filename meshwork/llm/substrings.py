@@ -321,6 +321,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows, saved, with a number of their own as ``doc_id``; ``_given_id`` has the id they came with.
+
+    Saved, because a row worked out again may get another number.
+    """
+    folder = work_dir(docs.sparkSession, "numbered")
+    docs = docs.withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id())
+    docs.write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def with_given_ids(rows: DataFrame) -> DataFrame:
+    """Undoes :func:`numbered`."""
+    return rows.withColumn("doc_id", F.col("_given_id")).drop("_given_id")
+
+
 def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document with ``kept`` and ``removed`` in place of its ``text``.
 
@@ -328,12 +344,11 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     lists the maximal removed ``(start, length)`` in bytes of the input.  All strings are judged
     on the input, overlapping ones and those within one text included, and every copy goes.
 
-    A null text is empty, and texts shorter than ``length`` stay whole.  ``doc_id`` should name
-    one row: rows that share one lose what is found in any of them at the same places.  Input
-    columns named ``kept`` or ``removed`` are replaced, the others stay.
+    A null text is empty, and texts shorter than ``length`` stay whole.  Every row is a text of
+    its own, also where rows share a ``doc_id`` or have none.  Input columns named ``kept`` or ``removed`` are replaced, the others stay.
     """
     spark = docs.sparkSession
-    folder = work_dir(spark, "spans")
+    folder, docs = work_dir(spark, "spans"), numbered(docs)
     repeated_spans(docs, length).write.parquet(folder)
     others = [c for c in docs.columns if c.lower() not in ("text", "kept", "removed", "found")]
     spans = spark.read.parquet(folder)
@@ -365,4 +380,4 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
         ]))),
     ])
-    return joined.mapInArrow(cut, schema)
+    return with_given_ids(joined.mapInArrow(cut, schema))
