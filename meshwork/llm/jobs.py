@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.llm import decontaminate, lines, packing, quality, scoring, simhash, substrings, token_count, urls
+from meshwork.llm import decontaminate, lines, packing, phrases, quality, scoring, simhash, substrings, token_count, urls
 from meshwork.llm.vocabulary import tokenizer_json
 from meshwork.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document scored by models of the corpus; a fifth of the documents is held out."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
     return scoring.score_texts(read_table(spark, root, "documents", "doc_id", "text"), held_out)
+
+
+def strong_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language in the documents."""
+    return phrases.mine_phrases(read_table(spark, root, "documents", "lang", "text"))
