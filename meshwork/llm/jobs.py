@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.llm import decontaminate, lines, packing, phrases, quality, scoring, simhash, substrings, token_count, urls
+from meshwork.llm import decontaminate, extraction, lines, packing, phrases, quality, scoring, simhash, substrings, token_count, urls
 from meshwork.llm.vocabulary import tokenizer_json
 from meshwork.sources.tables import read_table
 
@@ -97,3 +97,10 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def strong_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 strongest phrases of each language in the documents."""
     return phrases.mine_phrases(read_table(spark, root, "documents", "lang", "text"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, root, "pages", "page_id", "url", "html")
+    text = extraction.main_text(extraction.train_on_layouts(pages))
+    return pages.select("page_id", "url", text("html").alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
