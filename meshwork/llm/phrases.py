@@ -4,9 +4,9 @@ Every word position gives one window: the word and its followers in lead columns
 where the piece of text ends.  Only these longest windows are counted.  ROLLUP then sums
 them to successively shorter prefixes, which gives the count of every shorter phrase too.
 
-Most windows are rare.  A first pass therefore counts words and word pairs by hash, and the
-second pass cuts a window before the first pair that is surely too rare.  Words that share
-a hash only make the bound looser, so no phrase that is frequent enough is ever lost.
+Most windows are rare.  Phrases are therefore counted by hash first, pairs before longer
+ones, and a window is cut before it becomes a phrase that is surely too rare.  Phrases that
+share a hash only make the bound looser, so none that is frequent enough is ever lost.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from meshwork.llm.text import LOWER, slices, utf8
 from meshwork.session import work_dir
 
-#: Slots of the hashed counts.  More slots cut more windows early; results don't depend on it.
-SLOTS = 1 << 24
+#: The hashed counts have about one slot for so many bytes of text, between the two limits.
+#: More slots cut more windows early; results don't depend on it.
+BYTES_PER_SLOT, FEWEST_SLOTS, MOST_SLOTS = 64, 1 << 20, 1 << 28
 #: The counts travel in blocks of so many slots.
 BLOCK = 1 << 16
 #: Marks that end a piece; phrases never cross them.
@@ -50,83 +51,102 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, list[bytes]
         yield lang, at, words, words.index(_BREAK)
 
 
-def _slots(lang: str, at: np.ndarray, words: list[bytes], stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slot of the word at each position, that of its pair with the next, and which pairs exist."""
-    seed = xxhash.xxh64_intdigest(lang)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    one = hashes[at]
-    two = (one[:-1] * _SEED + one[1:]) * _SEED
-    inside = at != stop
-    shift = np.uint64(64 - SLOTS.bit_length() + 1)
-    return (one >> shift).astype(np.int64), (two >> shift).astype(np.int64), inside[:-1] & inside[1:]
-
+def _prefixes(
+    lang: str, at: np.ndarray, words: list[bytes], stop: int, longest: int, n_slots: int, known: dict[int, np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each phrase length: the slot of the phrase that starts at each position, and where one may be frequent.
 
-def _frequent_slots(docs: DataFrame, min_count: int) -> np.ndarray:
-    """One bit per slot: whether its words and pairs together occur ``min_count`` times or more."""
+    ``known`` has for some lengths one bit per slot: whether its phrases are frequent together.
+    """
+    seed, size = xxhash.xxh64_intdigest(lang), len(at)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+    one = np.append(hashes[at], np.zeros(longest, np.uint64))
+    inside = np.append(at != stop, np.zeros(longest, bool))
+    key, go, pairs = one[:size], inside[:size], inside
+    for k in range(1, longest + 1):
+        if k > 1:
+            key = (key * _SEED + one[k - 1 : k - 1 + size]) * _SEED
+            go = go & inside[k - 1 : k - 1 + size] & pairs[max(k - 2, 0) : max(k - 2, 0) + size]
+        slot = (key >> np.uint64(65 - n_slots.bit_length())).astype(np.int64)
+        if k in known:
+            go = go & ((known[k][slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1)
+        if k == 2:
+            pairs = np.append(go, np.zeros(longest, bool))
+        yield k, slot, go
+
+
+def _frequent_slots(
+    docs: DataFrame, min_count: int, lengths: tuple[int, ...], n_slots: int, known: dict[int, np.ndarray]
+) -> np.ndarray:
+    """One bit per slot: whether its phrases of these lengths together occur ``min_count`` times or more."""
     # Counts stop at the limit, so the smallest type that holds it will do.
     top = min(min_count, 2**31 - 1)
     kind = np.min_scalar_type(top)
+    given = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, kind)
+        total = np.zeros(n_slots, kind)
         for batch in slices(batches, "text", 4 << 20):
             for lang, at, words, stop in _words(batch):
-                one, two, pair = _slots(lang, at, words, stop)
-                found, n = np.unique(np.concatenate([one[at != stop], two[pair]]), return_counts=True)
-                total[found] = np.minimum(total[found] + n.astype(np.uint64), top)
-        yield from blocks({i: x for i, x in enumerate(total.reshape(-1, BLOCK)) if x.any()})
-
-    def blocks(found: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for i, x in found.items():
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([x.tobytes()], pa.binary())], ["block", "counts"])
+                for k, slot, go in _prefixes(lang, at, words, stop, max(lengths), n_slots, given.value):
+                    if k in lengths:
+                        found, n = np.unique(slot[go], return_counts=True)
+                        total[found] = np.minimum(total[found] + n.astype(np.uint64), top)
+        for i, x in enumerate(total.reshape(-1, BLOCK)):
+            used = np.flatnonzero(x)
+            if len(used):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i]), pa.array([used.astype(np.uint16).tobytes()]), pa.array([x[used].tobytes()])], ["block", "slots", "counts"]
+                )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for i, x in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-                sums = total.get(i, np.uint64(0)) + np.frombuffer(x, kind)
-                total[i] = np.minimum(sums, top).astype(kind)
-        yield from blocks({i: np.packbits(x >= top) for i, x in total.items()})
-
-    counted = docs.mapInArrow(count, "block int, counts binary").repartition("block")
-    bits = np.zeros((SLOTS // BLOCK, BLOCK // 8), np.uint8)
-    for row in counted.mapInArrow(add, "block int, counts binary").toLocalIterator():
-        bits[row["block"]] = np.frombuffer(row["counts"], np.uint8)
+            for i, used, x in zip(*(column.to_pylist() for column in batch.columns)):
+                sums = total.setdefault(i, np.zeros(BLOCK, kind))
+                used = np.frombuffer(used, np.uint16)
+                sums[used] = np.minimum(sums[used] + np.frombuffer(x, kind).astype(np.uint64), top)
+        for i, x in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([np.packbits(x >= top).tobytes()])], ["block", "bits"])
+
+    counted = docs.mapInArrow(count, "block bigint, slots binary, counts binary").repartition("block")
+    bits = np.zeros((n_slots // BLOCK, BLOCK // 8), np.uint8)
+    for row in counted.mapInArrow(add, "block bigint, bits binary").toLocalIterator():
+        bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
 
 def count_windows(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
     """``lang, w1 .. w<longest>, n``: how often each padded window occurs, counted per batch of text.
 
-    A window ends where the piece ends or where its next word makes a pair that occurs fewer
-    than ``min_count`` times.  Words that are too rare by themselves are counted together
-    in a window of padding only.
+    A window ends where the piece ends or where one more word makes a phrase that surely occurs
+    fewer than ``min_count`` times.  Words that are too rare by themselves are counted
+    together in a window of padding only.
     """
-    packed = docs.sparkSession.sparkContext.broadcast(_frequent_slots(docs, min_count))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_slots = min(max(1 << (n_bytes // BYTES_PER_SLOT).bit_length(), FEWEST_SLOTS), MOST_SLOTS)
+    # Pairs first: they rule out most longer phrases, which then fit into as few slots.
+    pairs = _frequent_slots(docs, min_count, (1, 2), n_slots, {})
+    known = {1: pairs, 2: pairs}
+    if longest > 2:
+        more = tuple(range(3, longest + 1))
+        known |= dict.fromkeys(more, _frequent_slots(docs, min_count, more, n_slots, known))
+    given = docs.sparkSession.sparkContext.broadcast(known)
     names = [f"w{k}" for k in range(1, longest + 1)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = packed.value
-        often = lambda slot: (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
         for batch in slices(batches, "text", 4 << 20):
             for lang, at, words, stop in _words(batch):
-                one, two, pair = _slots(lang, at, words, stop)
-                keep = (at != stop) & often(one)
-                rare = int((at != stop).sum() - keep.sum())
                 # The padding is a word of its own behind all others.
-                pad, go, size = len(words), keep, len(at)
-                after = np.append(at, np.full(longest, pad))
-                joined = np.append(pair & often(two), np.zeros(longest, bool))
-                leads = [at]
-                for k in range(1, longest):
-                    go = go & joined[k - 1 : k - 1 + size]
-                    leads.append(np.where(go, after[k : k + size], pad))
-                table = pa.table({name: lead[keep].astype(np.int32) for name, lead in zip(names, leads)})
-                table = table.group_by(names).aggregate([([], "count_all")])
+                pad, after, leads, keep = len(words), np.append(at, np.zeros(longest, at.dtype)), {}, None
+                for k, _, go in _prefixes(lang, at, words, stop, longest, n_slots, given.value):
+                    keep = go if keep is None else keep
+                    leads[f"w{k}"] = np.where(go, after[k - 1 : k - 1 + len(at)], pad)[keep].astype(np.int32)
+                table = pa.table(leads).group_by(names).aggregate([([], "count_all")])
                 texts = pa.array([*words, b""], pa.binary()).cast(pa.string())
                 columns = [texts.take(table[name].combine_chunks()) for name in names]
                 n = table["count_all"].combine_chunks()
-                if rare:
+                if rare := int((at != stop).sum() - keep.sum()):
                     columns = [pa.concat_arrays([c, pa.array([""])]) for c in columns]
                     n = pa.concat_arrays([n, pa.array([rare], pa.int64())])
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), *columns, n], ["lang", *names, "n"])
