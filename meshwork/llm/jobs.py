@@ -17,6 +17,8 @@ from meshwork.llm.vocabulary import tokenizer_json
 from meshwork.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+#: Repeated sentences and lines go where a run of them has so many words.
+PASSAGE_WORDS = 30
 URL_RULES = (
     urls.Rule("allow", "com", "/"),
     urls.Rule("block", "example.com", "/en/"),
@@ -68,8 +70,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's text without lines that an earlier document or line already has."""
-    return lines.dedup_lines(read_table(spark, root, "documents", "doc_id", "text"))
+    """Every document's text without passages whose lines and sentences the corpus already has."""
+    return lines.dedup_lines(read_table(spark, root, "documents", "doc_id", "text"), lines.SENTENCES, PASSAGE_WORDS)
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
