@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,7 +259,7 @@ def _compare_across(rows: DataFrame, length: int) -> DataFrame:
 def _splitters(around: DataFrame, total: int) -> tuple[list[bytes], list[bytes]]:
     """Grams that cut the order into even stretches, and those that fill more than one."""
     stretches = -(-total // STRETCH)
-    if stretches == 1:
+    if stretches <= 1:
         return [], []
     share = max(1, total // (SAMPLES * stretches))
     gram = F.substring("around", F.col("left").cast("int") + 1, F.lit(GRAM))
@@ -300,7 +300,7 @@ def _covers(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, low, high``: byte ranges, possibly overlapping, that repeated windows cover."""
+    """``doc_id, low, high``: the separate byte ranges that repeated windows cover; one may reach behind its text."""
     spark = docs.sparkSession
     folder = work_dir(spark, "anchors")
     docs = docs.select("doc_id", "text")
@@ -314,11 +314,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kinds.join(per_gram, "gram").select("d1", "d2", "n", "kinds", "at.*").write.parquet(f"{folder}/kinds")
     covers = _covers(docs, spark.read.parquet(f"{folder}/kinds"), length)
     reach = length - GRAM
-    return places.join(covers, ["d1", "d2"]).select(
+    spans = places.join(covers, ["d1", "d2"]).select(
         "doc_id",
         F.greatest(F.lit(0), F.col("place") + F.when(F.col("whole"), -reach).otherwise(F.col("low"))).alias("low"),
         (F.col("place") + F.when(F.col("whole"), length).otherwise(F.col("high"))).alias("high"),
     )
+    # Every anchor in a passage brings a span; a new one opens where none before it reaches.
+    order = Window.partitionBy("doc_id").orderBy("low", "high")
+    reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = spans.withColumn("opens", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int"))
+    return opens.withColumn("span", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "doc_id", "span"
+    ).agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("span")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
