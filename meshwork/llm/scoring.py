@@ -148,10 +148,11 @@ def count_steps(docs: DataFrame, code: ByteCode) -> np.ndarray:
                 keys = np.sort(slots | steps.turns.astype(np.uint32) << np.uint32(SLOT_BITS))
                 first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
                 counts[table, keys[first]] += np.diff(np.append(first, len(keys))).astype(np.int32)
-        counts = counts.reshape(TABLES, 2, -1).swapaxes(0, 1).reshape(2, size)
         task = TaskContext.get().partitionId()
         for start in range(0, size, CHUNK):
-            part = counts[:, start : start + CHUNK]
+            # Chunks are read from the table itself: a copy in their order would be as large again.
+            table, first = divmod(start, 1 << SLOT_BITS)
+            part = counts[table].reshape(2, -1)[:, first : first + CHUNK]
             if part.any():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([start // CHUNK]), pa.array([task // 64]), *_packed(part, "<i4")],
