@@ -10,8 +10,9 @@ import os
 from collections.abc import Callable
 from typing import Any
 
-#: Parts remembered before the memory starts anew.
-MOST_PARTS = 400_000
+#: Parts remembered before the memory starts anew, and the longest one remembered, in characters.
+#: Text without spaces has parts as long as its lines, which hardly ever repeat.
+MOST_PARTS, LONGEST_PART = 200_000, 64
 
 
 class PartMemory(dict):
@@ -22,6 +23,8 @@ class PartMemory(dict):
         self.work = work
 
     def __missing__(self, part: str) -> Any:
+        if len(part) > LONGEST_PART:
+            return self.work(part)
         if len(self) >= MOST_PARTS:
             self.clear()
         self[part] = result = self.work(part)
