@@ -33,11 +33,11 @@ def declared(adjacency: DataFrame) -> DataFrame:
 
 
 def require_non_negative(adjacency: DataFrame) -> DataFrame:
-    """Fail the job on a negative vertex id (they would collide with label -1)."""
-    ok = (F.col("id") >= 0) & F.forall("neighbors", lambda x: x >= 0)
+    """Fail the job on a negative vertex id (they would collide with label -1), and drop null entries."""
+    bad = (F.col("id") < 0) | F.exists("neighbors", lambda x: x < 0)
     return adjacency.where(
-        F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("negative vertex id in adjacency")))
-    )
+        F.when(bad, F.raise_error(F.lit("negative vertex id in adjacency"))).otherwise(F.lit(True))
+    ).withColumn("neighbors", F.filter("neighbors", lambda x: x.isNotNull()))
 
 
 def undeclared_targets(adjacency: DataFrame) -> DataFrame:

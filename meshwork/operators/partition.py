@@ -89,8 +89,7 @@ def _attach_lines(candidates: DataFrame, graph: DataFrame, depth: int) -> DataFr
     """Newly labelled vertices with the neighbour list of each of their lines.
 
     A vertex declared on several lines gets one state row per line; an undeclared
-    vertex has one line with an empty list in ``graph``.  The inner join lets
-    adaptive execution split a key with very many lines on either side.
+    vertex has one line with an empty list in ``graph``.
     """
     return candidates.join(graph, "id").select(
         "id", "neighbors", F.col("cluster").cast("bigint").alias("cluster"), F.lit(depth).cast("int").alias("depth")
@@ -155,10 +154,11 @@ def spread(spark: SparkSession, graph: DataFrame, seeds: DataFrame, max_hops: in
 def prepare_graph(adjacency: DataFrame) -> DataFrame:
     """The checked adjacency lines plus one empty line per undeclared target, so
     every id a label can reach has a line; cached for the rounds (recomputed
-    from the table if an executor holding them is lost)."""
+    from the table if an executor holding them is lost).  The cache is partitioned by
+    id, so a large round moves its new vertices to the lists, never the lists."""
     checked = adj.require_non_negative(adjacency)
     undeclared = adj.undeclared_targets(checked).select("id", adj.empty_ids().alias("neighbors"))
-    return checked.select("id", "neighbors").unionByName(undeclared).persist(StorageLevel.MEMORY_AND_DISK)
+    return checked.select("id", "neighbors").unionByName(undeclared).repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def assign(spark: SparkSession, adjacency: DataFrame, variant: Variant, state_dir: str,
@@ -183,7 +183,7 @@ def assign(spark: SparkSession, adjacency: DataFrame, variant: Variant, state_di
         F.col("depth").cast("int").alias("depth"),
     )
     if variant.undeclared == "zero":
-        zero = adj.undeclared_targets(adjacency).select(
+        zero = adj.undeclared_targets(adj.require_non_negative(adjacency)).select(
             "id", F.lit(0).cast("bigint").alias("cluster"), F.lit(None).cast("int").alias("depth")
         )
         out = out.unionByName(zero)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.functions.parsing import trim_blanks
+from meshwork.operators import components
 from meshwork.operators import degrees as deg
 from meshwork.operators import follow_quality as fq
 from meshwork.operators import sketches
@@ -233,3 +234,8 @@ def follower_histogram_by_client(spark: SparkSession, root: str) -> DataFrame:
     client = F.lower(trim_blanks("client")).alias("client")
     per_account = follows.groupBy(client, "dst").agg(F.count(F.lit(1)).alias("followers"))
     return per_account.groupBy("client", "followers").agg(F.count(F.lit(1)).alias("accounts"))
+
+
+def follow_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that no follow connects to the rest, with their sizes."""
+    return components.with_sizes(components.components(read_table(spark, root, "follows", "src", "dst")))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.operators import adjacency as adj
+from meshwork.operators import importance
 from meshwork.operators import partition as part
 from meshwork.operators import paths
 from meshwork.operators import triangles
@@ -340,3 +341,8 @@ def approx_two_hop_reach(spark: SparkSession, root: str) -> DataFrame:
 def link_triangles(spark: SparkSession, root: str) -> DataFrame:
     """Every vertex's links and triangles, and how closely its neighbours are linked."""
     return triangles.vertex_triangles(_adjacency(spark, root), work_dir(spark, "triangles"))
+
+
+def link_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a surfer who follows links at random is at each vertex of the link graph."""
+    return importance.importance(read_table(spark, root, "adjacency", "id", "neighbors"))

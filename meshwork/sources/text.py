@@ -6,9 +6,15 @@ committed output and a reader only sees complete folders.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meshwork.operators.skew import broadcast_if_small
+
 
 def write_tsv(df: DataFrame, path: str) -> str:
     """Write rows as ``a<TAB>b...`` lines without a header into a new folder."""
@@ -48,6 +54,60 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+#: Rows with the first line of a part of a file, about 100 bytes each, that may be broadcast.
+_MOST_PARTS = 1_000_000
+
+
+def _place_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each part of a file, in the order in which they are read."""
+    last, count = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.column_stack([
+            batch.column("path").dictionary_encode().indices.to_numpy(), batch.column("start").to_numpy()
+        ])
+        first = (batch.column("path")[0].as_py(), int(keys[0, 1]))
+        begins = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1)))
+        place = np.arange(1, len(keys) + 1) - np.repeat(begins, np.diff(np.append(begins, len(keys))))
+        if first == last:
+            place[: begins[1] if len(begins) > 1 else None] += count
+        last, count = (batch.column("path")[-1].as_py(), int(keys[-1, 1])), int(place[-1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], [*batch.schema.names, "place"])
+
+
+def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files in a folder and its subfolders: ``path, line_no, line``.
+
+    ``path`` is the file's path inside the folder, ``line_no`` counts from 1.  Lines end at LF, CR or CR LF;
+    empty ones count, and no line follows the last break.  A byte-order mark at a file's start
+    is dropped.  Files are UTF-8; those whose names start with ``_`` or ``.`` are skipped.
+
+    Tasks read large files in parts.  A part's lines are numbered as they are read, and its first number comes
+    from a count of the lines in the parts before it, so the numbers don't depend on how files are divided.
+    """
+    part = [F.col(f"_metadata.{c}").alias(a) for c, a in (
+        ("file_path", "path"), ("file_block_start", "start"), ("file_block_length", "size")
+    )]
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(*part, F.col("value").alias("line"))
+    keys = ["path", "start", "size"]
+    counts = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    firsts, _ = broadcast_if_small(counts.select(*keys, F.coalesce(before, F.lit(0)).alias("before")), _MOST_PARTS)
+    placed = lines.mapInArrow(_place_in_part, "path string, start bigint, size bigint, line string, place bigint")
+    # Both reads must divide the files alike; a changed file or cluster in between must not pass unseen.
+    changed = F.raise_error(F.lit("files were divided differently while their lines were counted"))
+    number = F.coalesce("before", changed.cast("bigint")) + F.col("place")
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    # Paths come as URLs, with one slash or three where no host is named.
+    path = F.url_decode(F.replace(F.regexp_replace("path", "^([a-z0-9]+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+    line = F.when((number == 1) & F.col("line").startswith("\ufeff"), F.expr("substring(line, 2)")).otherwise(F.col("line"))
+    return placed.join(firsts, keys, "left").select(
+        F.substring(path, len(root) + 2, 2**30).alias("path"), number.alias("line_no"), line.alias("line")
+    )
+
+
 #: Column types from narrow to wide, each with the form its texts have.
 _NUMBER_TYPES = (
     ("int", r"^[+-]?[0-9]+$"),

@@ -89,3 +89,22 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, sf001):
         plan = _plan(df)
         exchange = plan.index("Exchange hashpartitioning")
         assert "HashAggregate" in plan[exchange:] and "partial_" in plan[exchange:], plan
+
+
+def test_large_round_moves_no_neighbour_lists(spark, sf001):
+    """A round too large to broadcast shuffles its new vertices; the cached graph lies by id already."""
+    from pyspark.sql import functions as F
+
+    from meshwork.operators import partition as part
+
+    graph = part.prepare_graph(spark.read.parquet(f"{sf001}/adjacency.parquet"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(part._attach_lines(spark.range(10**6).withColumn("cluster", F.lit(1)), graph, 1))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        graph.unpersist()
+    # What stands below the in-memory scan is the graph's one-time preparation.
+    assert _first_join(plan).startswith("SortMergeJoin")
+    assert plan[: plan.index("InMemoryTableScan")].count("Exchange") == 1, plan
