@@ -28,7 +28,8 @@ def importance(adjacency: DataFrame, follow: float = 0.85, error: float = 1e-3)
     lines = adjacency.select("id", F.filter("neighbors", lambda x: x.isNotNull()).alias("neighbors"))
     degrees = lines.groupBy("id").agg(F.sum(F.size("neighbors")).alias("degree"))
     # The graph stays where it is; each round moves one number per vertex to it.
-    graph = lines.where(F.size("neighbors") > 0).join(degrees, "id").repartition("id").persist(StorageLevel.DISK_ONLY)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    graph = lines.where(F.size("neighbors") > 0).join(degrees, "id").repartition(partitions, "id").persist(StorageLevel.DISK_ONLY)
     ids = lines.select("id").union(lines.select(F.explode("neighbors"))).distinct()
     ids.select("id", F.lit(1.0).alias("total"), F.lit(1.0).alias("term")).write.parquet(f"{folder}/0")
 

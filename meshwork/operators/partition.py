@@ -158,7 +158,9 @@ def prepare_graph(adjacency: DataFrame) -> DataFrame:
     id, so a large round moves its new vertices to the lists, never the lists."""
     checked = adj.require_non_negative(adjacency)
     undeclared = adj.undeclared_targets(checked).select("id", adj.empty_ids().alias("neighbors"))
-    return checked.select("id", "neighbors").unionByName(undeclared).repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
+    # A fixed number of partitions: adaptive execution would merge them, and later joins could not rely on them.
+    partitions = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checked.select("id", "neighbors").unionByName(undeclared).repartition(partitions, "id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def assign(spark: SparkSession, adjacency: DataFrame, variant: Variant, state_dir: str,

@@ -98,6 +98,7 @@ def test_large_round_moves_no_neighbour_lists(spark, sf001):
     from meshwork.operators import partition as part
 
     graph = part.prepare_graph(spark.read.parquet(f"{sf001}/adjacency.parquet"))
+    graph.count()  # the first round fills the cache
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
