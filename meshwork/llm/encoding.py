@@ -15,13 +15,9 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-from meshwork.llm.token_count import BYTE_NAMES
+from meshwork.llm.token_count import BYTE_NAMES, PATTERN
 from meshwork.llm.vocabulary import PartMemory
 
-#: How the tokenizer this was written for splits text; checked against its file.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-
-
 def part_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     """Function from a space-free part to its ids as little-endian unsigned 32-bit numbers."""
 
@@ -29,6 +25,7 @@ def part_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
         return np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
 
     steps = json.loads(tokenizer.to_str())
+    # The short way is only right for a tokenizer that splits as it does.
     kinds = [x.get("type") for x in (steps["normalizer"] or {}).get("normalizers", [])]
     if kinds != ["NFC", "Replace", "Lowercase"] or PATTERN not in str(
         [x.get("pattern") for x in (steps["pre_tokenizer"] or {}).get("pretokenizers", [])]

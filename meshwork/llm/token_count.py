@@ -9,6 +9,7 @@ number of times on average, however long the word.
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections import deque
 from collections.abc import Iterator
 
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame
 from meshwork.llm.text import slices
 from meshwork.llm.vocabulary import PartMemory, space_parts
 
-#: Letters, single digits, or other marks; the parts that a piece never crosses.
-WORDS = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: English endings, letters, single digits, or other marks: the words that a piece never crosses.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORDS = regex.compile(PATTERN)
 END = "</w>"
 
 
@@ -93,11 +95,18 @@ class PieceCounter:
         return total
 
 
+def split_words(text: str) -> list[str]:
+    """Words of a text, composed and lower-cased letter by letter as the tokenizer does."""
+    if not text.isascii():
+        text = "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+    return WORDS.findall(text.lower() if text.isascii() else text)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """One row per document: ``doc_id, n_words, n_tokens``.
 
     ``tokenizer`` is the JSON of a byte-level vocabulary whose word ends carry ``</w>``; its
-    size is fixed, and it is broadcast.  Texts are lower-cased.  Null and blank texts have no
+    size is fixed, and it is broadcast.  Texts are composed (NFC) and lower-cased.  Null and blank texts have no
     tokens; repeated rows are counted each; other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast([*json.loads(tokenizer)["model"]["vocab"]])
@@ -107,7 +116,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
         spelt = PartMemory(lambda word: counter.count(word.encode().decode("latin-1").translate(BYTE_NAMES)))
 
         def part(text: str) -> tuple[int, int]:
-            words = WORDS.findall(text.lower())
+            words = split_words(text)
             return len(words), sum(map(spelt.__getitem__, words))
 
         parts = PartMemory(part)

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from meshwork.llm import (
     chat, decontaminate, encoding, lines, packing, quality, scoring, simhash, substrings, token_count, urls, vocabulary,
@@ -204,15 +205,19 @@ def test_two_pieces_replace_the_smallest():
 def test_token_counts(spark, texts, tokenizer):
     pieces = set(json.loads(tokenizer)["model"]["vocab"])
 
+    model = Tokenizer.from_str(tokenizer)
+    texts = [*texts, "Don't say they'LL it''s", "e\u0301te\u0301 A\u030a", "ΟΔΟΣ İstanbul ǅ", "\u00a0x\x1cy 12½", "日本 語'd"]
+
     def greedy(word):
-        steps, at, n = [*word.encode().decode("latin-1").translate(token_count.BYTE_NAMES), "</w>"], 0, 0
+        steps, at, n = [*word[:-1], word[-1] + "</w>"], 0, 0
         while at < len(steps):
             at = next(end for end in range(len(steps), at, -1) if "".join(steps[at:end]) in pieces)
             n += 1
         return n
 
     for row, text in zip(token_count.count_tokens(documents(spark, texts), tokenizer).orderBy("doc_id").collect(), texts):
-        words = token_count.WORDS.findall((text or "").lower())
+        # The tokenizer's own words, already spelt in names of bytes.
+        words = [w for w, _ in model.pre_tokenizer.pre_tokenize_str(model.normalizer.normalize_str(text or ""))]
         assert (row["n_words"], row["n_tokens"]) == (len(words), sum(map(greedy, words)))
 
 
@@ -225,8 +230,6 @@ def test_word_ends_without_a_final_form(tokenizer):
 
 
 def test_parts_encode_like_whole_texts(tokenizer):
-    from tokenizers import Tokenizer
-
     model = Tokenizer.from_str(tokenizer)
     encode = encoding.part_encoder(model)
     for text in ["Don't STOP  été\u00a0x", "İΣ ΟΔΟΣ ǅ 12½", "a<|endoftext|> <|x|>", "\x1cq\x85 e\u0301", "日本 語", ""]:
@@ -263,10 +266,10 @@ def test_url_verdicts(spark):
 
 def test_url_vocabulary_alone():
     judge = urls.UrlJudge([], urls.VOCABULARY, urls.LIMIT)
-    blocked = ["http://n.org/free-bets", "http://n.org/online_casinos/bonuses", "http://adult-videos.n.org/",
-               "http://n.org/a?q=keygens", "http://n.org/winning/lotteries", "https://www.poker-rooms.net/en/1"]
+    blocked = ["http://n.org/free-bets", "http://n.org/online_casinos/bonuses", "http://adult-webcams.n.org/",
+               "http://n.org/a?q=keygens", "http://n.org/winning/lotteries", "https://www.poker-bonus.net/en/1"]
     allowed = ["http://n.org/a-better-farm", "http://n.org/casino", "http://sussex.n.org/adults", "http://n.org/bets/betting",
-               "http://n.org/free-software", "http://hot-springs.org/"]
+               "http://n.org/free-software", "http://hot-springs.org/", "http://adult-education.org/", "http://alpha-bet.net/"]
     assert [u for u in blocked + allowed if judge.weight(u) >= urls.LIMIT] == blocked
 
 
