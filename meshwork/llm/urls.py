@@ -4,9 +4,8 @@ A page is judged by its URL alone.  The longest listed rule that fits decides.
 none fits, an Aho-Corasick automaton finds the vocabulary's terms in one pass over the
 lower-cased URL, in their plural and other regular forms too.  A term counts only when no
 letter or digit touches it on either side, and only once per URL, whatever its forms.  A
-strict term carries enough weight to block by itself; soft terms block when several different
-ones add up to the limit.  Some soft terms say what a site is about when they stand in its
-host name, and block there by themselves.
+strict term carries enough weight to block by itself; soft terms block only when several different
+ones add up to the limit.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ STRICT_TERMS = tuple("""
 """.split())
 #: Terms that are harmless alone and telling together.
 SOFT_TERMS = tuple("""
+    adult bet casino lottery poker sex
     amateur boob busty dating erotic erotik escort fetish hardcore hookup horny hot kinky lingerie masturbate naked
     naughty nude orgasm orgy playboy pussy sexy slut stripper striptease swinger teen topless uncensored webcam whore
     baccarat bingo blackjack bonus bookie bookmaker gamble jackpot lotto payout roulette slot wager win apuesta wetten
@@ -39,10 +39,8 @@ SOFT_TERMS = tuple("""
     backlink cheap click clickbait counterfeit farm free giveaway gratis guaranteed kostenlos loan payday prize replica
     scam
 """.split())
-#: More soft terms; in a host name they say what the site is about, and block alone.
-SITE_TERMS = ("adult", "bet", "casino", "lottery", "poker", "sex")
 LIMIT = 2
-VOCABULARY = dict.fromkeys(SOFT_TERMS + SITE_TERMS, 1) | dict.fromkeys(STRICT_TERMS, LIMIT)
+VOCABULARY = dict.fromkeys(SOFT_TERMS, 1) | dict.fromkeys(STRICT_TERMS, LIMIT)
 
 
 def forms(term: str) -> set[str]:
@@ -110,12 +108,10 @@ class UrlJudge:
         if not url or not len(self.automaton):
             return 0
         text, found = url.lower(), {}
-        host_end = text.find("://") + 3 + len(split_url(text)[0])
         for end, (size, term, weight) in self.automaton.iter(text):
             start = end - size + 1
             if (start == 0 or not text[start - 1].isalnum()) and (end + 1 == len(text) or not text[end + 1].isalnum()):
-                named = term in SITE_TERMS and end < host_end and "://" in text[:start]
-                found[term] = max(found.get(term, 0), self.limit if named else weight)
+                found[term] = weight
         return sum(found.values())
 
 
