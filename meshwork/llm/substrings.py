@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,23 +212,18 @@ def _with_lists(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 def _around(docs: DataFrame, rows: DataFrame, length: int) -> DataFrame:
     """The texts around the anchors in ``rows``: ``d1, d2, left, around``."""
-    reach = length - GRAM
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            out = []
-            for text, found in zip(texts(batch.column("text")), batch.column("found").to_pylist()):
-                for x in found:
-                    low = max(0, x["place"] - reach)
-                    out.append((x["d1"], x["d2"], x["place"] - low, text[low : x["place"] + length]))
-            columns = list(zip(*out)) or [()] * 4
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["d1", "d2", "left", "around"]
-            )
-
-    joined = _with_lists(docs, rows.select("doc_id", "place", "d1", "d2"), "inner").select("text", "found")
-    return joined.mapInArrow(work, "d1 bigint, d2 bigint, left bigint, around binary")
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+
+    def cut(x: Column) -> Column:
+        low = F.greatest(F.lit(0), x["place"] - (length - GRAM))
+        size = x["place"] + length - low
+        return F.struct(
+            x["d1"].alias("d1"), x["d2"].alias("d2"), (x["place"] - low).alias("left"),
+            F.substring(data, (low + 1).cast("int"), size.cast("int")).alias("around"),
+        )
+
+    joined = _with_lists(docs, rows.select("doc_id", "place", "d1", "d2"), "inner")
+    return joined.select(F.explode(F.transform("found", cut)).alias("row")).select("row.*")
 
 
 def _compare_across(rows: DataFrame, length: int) -> DataFrame:
