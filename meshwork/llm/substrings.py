@@ -37,7 +37,7 @@ from meshwork.session import work_dir
 LENGTH = 200
 GRAM = 64
 #: Anchors that one task sorts, about; each brings up to 336 bytes.
-STRETCH = 60_000
+STRETCH = 20_000
 #: Sampled anchors for each stretch.
 SAMPLES = 100
 #: Size up to which a table of places is broadcast to the texts; beyond it, both are shuffled.

@@ -32,7 +32,7 @@ def texts(column: pa.Array) -> Iterator[bytes]:
         yield bytes(view[start:end])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most_bytes`` of ``column``; a longer single row stays whole."""
     for batch in batches:
         ends = utf8(batch.column(column))[1][1:]
