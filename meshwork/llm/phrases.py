@@ -160,7 +160,9 @@ def count_phrases(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
     The row with no words holds the number of all words of the language.
     """
     names = [f"w{k}" for k in range(1, longest + 1)]
-    sums = count_windows(docs, min_count, longest).rollup("lang", *names).agg(
+    # Equal windows of all tasks become one row before ROLLUP multiplies the rows.
+    windows = count_windows(docs, min_count, longest).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    sums = windows.rollup("lang", *names).agg(
         F.sum("n").alias("n"), F.grouping_id().alias("level")
     )
     # The level has one bit for each column summed away, so the number of words left follows from it.
