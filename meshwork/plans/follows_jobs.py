@@ -17,7 +17,7 @@ from meshwork.operators import sketches
 from meshwork.session import work_dir
 from meshwork.sources.tables import read_table
 from meshwork.sources.text import read_lines, read_tsv, write_ordered_lines, write_tsv
-from meshwork.streaming.daily_merge import merge_all_days
+from meshwork.streaming import daily_merge
 
 # -- equivalent SQL (DuckDB, over a view named ``follows``) ---------------------
 
@@ -205,14 +205,13 @@ FROM follows GROUP BY dst
 
 
 def daily_follower_count_merge(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Merge each arrival day's per-account counts into a saved table, in date order.
+    """Merge each arrival day's per-account counts into a saved table.
 
-    With the same ``table_dir`` a second run merges nothing new and leaves the
-    table unchanged.
+    With the same ``table_dir`` a second run leaves the table's counts unchanged.
     """
-    base = work_dir(spark, "daily-merge")
-    follows = read_table(spark, root, "follows", "dst", "arrived_at")
-    return merge_all_days(spark, follows, table_dir or f"{base}/table", f"{base}/daily")
+    table_dir = table_dir or work_dir(spark, "daily-merge")
+    daily_merge.merge_days(read_table(spark, root, "follows", "dst", "arrived_at"), table_dir)
+    return daily_merge.saved_counts(spark, table_dir)
 
 
 FOLLOWER_HISTOGRAM_BY_CLIENT_SQL = """

@@ -2,7 +2,6 @@
 
 Sources are folders that receive files over time (Parquet rows of follows,
 points or landed lines).  Each job keeps its progress in a checkpoint folder,
-so a stopped job restarts where it left off; outputs are written per
-micro-batch into write-once folders named by batch id, so a batch replayed
-after a restart never changes a table twice.
+so a stopped job restarts where it left off; output rows belong to a
+micro-batch, so a batch replayed after a restart never changes a table twice.
 """

@@ -1,33 +1,19 @@
 """Keep a saved per-account follower-count table current, one day at a time.
 
-Follow rows are batched by the UTC date of ``arrived_at``.  Each day's per-account
-row counts are merged into the saved table in date order: existing counts grow,
-new accounts are inserted, and ``last_batch`` records the latest day that
-changed an account.  Every merged day is a write-once table version named by
-the day, so merging a day again leaves the table unchanged.
+Follow rows are batched by the UTC date of ``arrived_at``.  The table is plain Parquet, partitioned by
+day, and holds what each day added to each account; a reader adds the days up.  So a merge costs what
+its days cost, however large the table is.
 
-A merged day is stored as that day's increments only (the cost of a merge
-grows with the day, not with the table); readers add the increments to the
-newest snapshot, and every few days the increments are folded into a new
-snapshot.
-
-The per-day counts of all days come from one aggregation (with map-side
-combining) written partitioned by day; each merge then reads only its day.
+Merging a day again changes nothing: of the counts that one account has for one day, the largest is
+taken.  A day that was written in part when a run was lost becomes whole the same way.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.streaming.tables import VersionedTable
-
 TABLE_SCHEMA = "id BIGINT, followers BIGINT, last_batch DATE"
-# A day is stored as its own per-account increments; every this many days the
-# increments are folded into a full snapshot.
-COMPACT_EVERY = 8
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -36,39 +22,19 @@ def utc_date(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def day_number(day: dt.date) -> int:
-    return int(day.strftime("%Y%m%d"))
-
-
-def daily_counts(follows: DataFrame) -> DataFrame:
-    return follows.groupBy(utc_date("arrived_at").alias("day"), F.col("dst").alias("id")).agg(
+def merge_days(follows: DataFrame, table_dir: str) -> None:
+    """Merge every day found in ``follows`` into the table; a row without ``arrived_at`` stops the job."""
+    counts = follows.groupBy(F.col("dst").alias("id"), utc_date("arrived_at").alias("last_batch")).agg(
         F.count(F.lit(1)).alias("followers")
     )
+    no_day = F.raise_error(F.lit("follow rows without arrived_at cannot be merged into a day")).cast("date")
+    counts = counts.withColumn("last_batch", F.coalesce("last_batch", no_day))
+    # Rebalancing gives a small day one file and a large one several.
+    counts.hint("rebalance", "last_batch").write.mode("append").partitionBy("last_batch").parquet(table_dir)
 
 
-def _add_up(values: list[str]) -> list[Column]:
-    """Counts of one account from several days add up; the newest day is kept."""
-    return [F.sum("followers").alias("followers"), F.max("last_batch").alias("last_batch")]
-
-
-def saved_table(spark: SparkSession, table_dir: str, compact_every: int = COMPACT_EVERY) -> VersionedTable:
-    return VersionedTable(spark, table_dir, ["id"], TABLE_SCHEMA, compact_every, fold=_add_up)
-
-
-def merge_day(table: VersionedTable, day: dt.date, counts: DataFrame) -> bool:
-    """Merge one day's (id, followers) counts; False if that day was merged before."""
-    return table.merge(day_number(day), counts.select("id", "followers", F.lit(day).alias("last_batch")))
-
-
-def merge_all_days(spark: SparkSession, follows: DataFrame, table_dir: str, staging_dir: str) -> DataFrame:
-    """Merge every day found in ``follows`` in date order and return the saved table."""
-    daily_counts(follows).write.partitionBy("day").parquet(staging_dir)
-    staged = spark.read.parquet(staging_dir)
-    days = [r["day"] for r in staged.select("day").distinct().collect()]  # one row per calendar day
-    if None in days:
-        raise ValueError("follow rows without arrived_at cannot be merged into a day")
-    days.sort()
-    table = saved_table(spark, table_dir)
-    for day in days:
-        merge_day(table, day, staged.where(F.col("day") == F.lit(day)).select("id", "followers"))
-    return table.read()
+def saved_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``id, followers, last_batch``: all follows of each account and the last day that brought one."""
+    days = spark.read.schema(TABLE_SCHEMA).parquet(table_dir).repartition("id")  # serves both groupings
+    once = days.groupBy("id", "last_batch").agg(F.max("followers").alias("followers"))
+    return once.groupBy("id").agg(F.sum("followers").alias("followers"), F.max("last_batch").alias("last_batch"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meshwork.streaming.tables import BatchLog, VersionedTable
+from meshwork.streaming.tables import BatchLog, append_batch, create_table, newest_batch, newest_rows
 
 FOLLOWS_SCHEMA = "src BIGINT, dst BIGINT, followed_at TIMESTAMP, arrived_at TIMESTAMP, client STRING"
 FOLLOW_COLUMNS = ["src", "dst", "followed_at", "arrived_at", "client"]
@@ -22,9 +22,6 @@ HISTOGRAM_SCHEMA = "followers BIGINT, accounts BIGINT"
 HOURLY_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, dst BIGINT, follows BIGINT"
 PAIRS_SCHEMA = ("src BIGINT, dst BIGINT, first_followed_at TIMESTAMP, last_followed_at TIMESTAMP, "
                 "last_arrived_at TIMESTAMP, events BIGINT")
-# Keyed outputs take each micro-batch's changed rows as a change set and fold
-# them into a full snapshot every this many batches.
-COMPACT_EVERY = 16
 
 
 def follow_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -58,42 +55,38 @@ def running_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_follower_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files: int | None = None, trigger_once: bool = True,
-                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Counts live in the checkpointed state store; each micro-batch publishes the
-    accounts it changed (their new totals) as a new version of the counts table."""
-    table = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA, compact_every)
-    sink = lambda b, i: table.merge(i, b)  # one write per batch, so no cache
-    writer = running_counts(follow_stream(spark, source, max_files)).writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, trigger_once)
+                          max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+    """Counts live in the checkpointed state store; each micro-batch appends the new
+    totals of the accounts it changed to the counts table."""
+    create_table(spark, f"{out}/counts", COUNTS_SCHEMA)
+    writer = running_counts(follow_stream(spark, source, max_files)).writeStream.outputMode("update")
+    return _start(writer.foreachBatch(lambda b, i: append_batch(b, i, f"{out}/counts")), checkpoint, trigger_once)
 
 
 def read_follower_counts(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA).read()
+    return newest_rows(spark, f"{out}/counts", ["id"])
 
 
 # -- follower-count histogram --------------------------------------------------
 
 def start_follower_histogram(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             max_files: int | None = None, trigger_once: bool = True,
-                             compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """After every micro-batch the whole histogram is replaced by a new version,
-    computed from the current counts table."""
-    counts = VersionedTable(spark, f"{out}/counts", ["id"], COUNTS_SCHEMA, compact_every)
-    hist = VersionedTable(spark, f"{out}/histogram", ["followers"], HISTOGRAM_SCHEMA)
+                             max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+    """After every micro-batch a new histogram, computed from the current counts table,
+    takes the place of the last one."""
+    create_table(spark, f"{out}/counts", COUNTS_SCHEMA)
+    create_table(spark, f"{out}/histogram", HISTOGRAM_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts.merge(batch_id, batch)
-        if not hist.has(batch_id):
-            current = counts.read(batch_id)
-            hist.write(batch_id, current.groupBy("followers").agg(F.count(F.lit(1)).alias("accounts")))
+        append_batch(batch, batch_id, f"{out}/counts")
+        accounts = read_follower_counts(spark, out).groupBy("followers").agg(F.count(F.lit(1)).alias("accounts"))
+        append_batch(accounts, batch_id, f"{out}/histogram")
 
     writer = running_counts(follow_stream(spark, source, max_files)).writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, trigger_once)
 
 
 def read_follower_histogram(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, f"{out}/histogram", ["followers"], HISTOGRAM_SCHEMA).read()
+    return newest_batch(spark, f"{out}/histogram")
 
 
 # -- redelivery removal --------------------------------------------------------
@@ -141,7 +134,9 @@ def start_hourly_follows(spark: SparkSession, source: str, out: str, checkpoint:
     """
     counts, arrivals, closed = _hourly_logs(spark, out)
     late = BatchLog(spark, f"{out}/late", FOLLOWS_SCHEMA)
-    start = F.date_trunc("hour", "followed_at")
+    # Hours of UTC, also where the session's time zone is half an hour off.
+    micros = F.unix_micros("followed_at")
+    start = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
     lateness = F.expr(f"INTERVAL {allowed_lateness_hours} HOURS")
     end = start + F.expr("INTERVAL 1 HOUR")
     counted = F.coalesce(F.col("arrived_at") <= end + lateness, F.lit(False))
@@ -185,8 +180,7 @@ def read_late_follows(spark: SparkSession, out: str) -> DataFrame:
 # -- per-pair state upsert -----------------------------------------------------
 
 def start_pair_upsert(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      max_files: int | None = None, trigger_once: bool = True,
-                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                      max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
     """One row per (src, dst): first and last event time, last arrival, events."""
     pairs = follow_stream(spark, source, max_files).groupBy("src", "dst").agg(
         F.min("followed_at").alias("first_followed_at"),
@@ -194,10 +188,10 @@ def start_pair_upsert(spark: SparkSession, source: str, out: str, checkpoint: st
         F.max("arrived_at").alias("last_arrived_at"),
         F.count(F.lit(1)).alias("events"),
     )
-    table = VersionedTable(spark, f"{out}/pairs", ["src", "dst"], PAIRS_SCHEMA, compact_every)
-    writer = pairs.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(i, b))
+    create_table(spark, f"{out}/pairs", PAIRS_SCHEMA)
+    writer = pairs.writeStream.outputMode("update").foreachBatch(lambda b, i: append_batch(b, i, f"{out}/pairs"))
     return _start(writer, checkpoint, trigger_once)
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, f"{out}/pairs", ["src", "dst"], PAIRS_SCHEMA).read()
+    return newest_rows(spark, f"{out}/pairs", ["src", "dst"])

@@ -1,23 +1,18 @@
 """Output tables for micro-batch jobs.
 
-``BatchLog``      append-only table: one write-once folder per batch id.
-``VersionedTable`` keyed table: each version is a change set (the touched
-                  keys only) or a full snapshot; readers fold the newest
-                  snapshot with the change sets after it.
-
-Both skip a batch (version) whose folder is already complete, which makes
-``foreachBatch`` sinks idempotent when Spark replays the last batch after a
-restart.
+``BatchLog`` takes rows that count once each: one write-once folder per batch id, skipped when
+Spark replays the batch after a restart.
+
+Results that replace earlier ones need no such care.  Each batch appends its rows to a plain Parquet
+table, stamped with the batch's number, and a reader keeps the newest.  A replayed batch writes the
+same rows again, which changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from meshwork.sources.rounds import RoundStore
 
@@ -39,127 +34,25 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-# How the rows one key has in several versions become one row: given the value
-# columns, return their aggregate columns.  ``None`` means the newest row wins.
-Fold = Callable[[list[str]], list[Column]]
+def create_table(spark: SparkSession, path: str, schema: str) -> None:
+    """An empty table of batch results, unless there is one already."""
+    spark.createDataFrame([], f"{schema}, batch BIGINT").write.mode("ignore").parquet(path)
 
 
-class VersionedTable:
-    """A keyed table kept as write-once versions.
+def append_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
-    A version is either a full snapshot or a change set: the rows of the keys
-    that version touched, stamped with the version number.  Reading version v
-    takes the newest snapshot at or before v and the change sets after it and
-    folds the rows of each key into one (merge on read, null keys equal).  By
-    default the newest row of a key replaces older ones; an additive table
-    passes a ``fold`` that sums instead, and its change sets hold increments.
 
-    Writing a change set costs the size of the change, not of the table.  Every
-    ``compact_every``-th version is written as a snapshot instead, so a reader
-    never folds more than that many change sets.  ``compact_every=1`` makes
-    every version a snapshot.
+def newest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key."""
+    table = spark.read.parquet(path)
+    values = [c for c in table.columns if c not in (*keys, "batch")]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
-    An additive table also takes a version older than its newest snapshot, such
-    as a day that was delivered late: its increments stay beside the snapshots
-    and are added by every reader.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType | str,
-                 compact_every: int = 1, fold: Fold | None = None):
-        self.spark = spark
-        self.snapshots = RoundStore(spark, f"{root}/snapshots", prefix="v", width=12)
-        self.changes = RoundStore(spark, f"{root}/changes", prefix="v", width=12)
-        self.late = RoundStore(spark, f"{root}/late", prefix="v", width=12)
-        self.keys = keys
-        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-        self.values = [f.name for f in self.schema.fields if f.name not in keys]
-        self.compact_every = max(1, compact_every)
-        self.fold = fold
-
-    def has(self, version: int) -> bool:
-        return (self.snapshots.complete_attempt(version) is not None
-                or self.changes.complete_attempt(version) is not None
-                or self.late.complete_attempt(version) is not None)
-
-    def _layout(self, version: int | None) -> tuple[int | None, list[int]]:
-        """Newest snapshot at or before ``version`` and the change sets after it."""
-        snaps = [v for v in self.snapshots.numbers() if version is None or v <= version]
-        base = snaps[-1] if snaps else None
-        changes = [v for v in self.changes.numbers()
-                   if (version is None or v <= version) and (base is None or v > base)]
-        return base, changes
-
-    def _stamped(self, df: DataFrame, version: int) -> DataFrame:
-        return df.select(*self.schema.fieldNames(), F.lit(version).cast("bigint").alias("_version"))
-
-    def _change_rows(self, store: RoundStore, versions: list[int]) -> DataFrame:
-        change_schema = StructType(self.schema.fields + [StructField("_version", LongType())])
-        return self.spark.read.schema(change_schema).parquet(*[store.complete_attempt(v) for v in versions])
-
-    def _resolve(self, base: int | None, changes: list[int], extra: DataFrame | None = None) -> DataFrame:
-        """The table from a snapshot, change sets and (optionally) stamped new rows."""
-        parts = []
-        if changes:
-            parts.append(self._change_rows(self.changes, changes))
-        if extra is not None:
-            parts.append(extra)
-        snapshot = None if base is None else self.snapshots.load(base, self.schema)
-        if not parts:
-            return snapshot if snapshot is not None else self.spark.createDataFrame([], self.schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        if self.fold is None:
-            latest = self._folded(rows, [F.max_by(F.struct(*self.values), "_version").alias("_row")])
-            if snapshot is None:
-                return latest
-            # Snapshot rows of untouched keys pass through an anti-join, so the
-            # snapshot is not aggregated again.
-            kept = snapshot.join(latest, self._same_key(snapshot, latest), "left_anti")
-            return kept.unionByName(latest)
-        if snapshot is not None:
-            rows = self._stamped(snapshot, base).unionByName(rows)
-        return self._folded(rows, self.fold(self.values))
-
-    def _folded(self, rows: DataFrame, aggs: list[Column]) -> DataFrame:
-        out = rows.groupBy(*self.keys).agg(*aggs)
-        if self.fold is None:
-            out = out.select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in self.values])
-        return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-
-    def _same_key(self, left: DataFrame, right: DataFrame):
-        cond = None
-        for k in self.keys:
-            c = left[k].eqNullSafe(right[k])
-            cond = c if cond is None else cond & c
-        return cond
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: newest); empty if there is none."""
-        late = [v for v in self.late.numbers() if version is None or v <= version]
-        return self._resolve(*self._layout(version), self._change_rows(self.late, late) if late else None)
-
-    def write(self, version: int, df: DataFrame) -> None:
-        """Write ``df`` as the whole table at ``version`` (skipped if it exists)."""
-        if not self.has(version):
-            self.snapshots.save(version, df.select(*self.schema.fieldNames()))
-
-    def merge(self, version: int, updates: DataFrame) -> bool:
-        """Apply ``updates`` (at most one row per key) as ``version``.
-
-        The rows are written as a change set, or, when this version is due to be
-        a snapshot, folded with the table before it into a new snapshot.
-        Returns False when the version already exists (nothing is written).
-        """
-        if self.has(version):
-            return False
-        stamped = self._stamped(updates, version)
-        if any(v > version for v in self.snapshots.numbers()):
-            if self.fold is None:
-                raise ValueError(f"version {version} is older than the newest snapshot")
-            self.late.save(version, stamped)
-            return True
-        base, changes = self._layout(version - 1)
-        if len(changes) + 1 < self.compact_every:
-            self.changes.save(version, stamped)
-        else:
-            self.snapshots.save(version, self._resolve(base, changes, stamped))
-        return True
+def newest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the newest batch."""
+    table = spark.read.parquet(path)
+    last = table.agg(F.max("batch")).first()[0]
+    return table.where(F.col("batch") == F.lit(last)).drop("batch").distinct()

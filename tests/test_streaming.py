@@ -3,14 +3,13 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from meshwork.operators import degrees as deg
 from meshwork.streaming import daily_merge
 from meshwork.streaming import edge_lines_stream as els
 from meshwork.streaming import follows_streams as fs
 from meshwork.streaming import points_stream as ps
-from meshwork.streaming.tables import VersionedTable
+from meshwork.streaming.tables import append_batch
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -101,14 +100,27 @@ def test_hourly_windows_close_once_and_a_fast_clock_excludes_nobody(spark, scrat
     assert [r["src"] for r in fs.read_late_follows(spark, f"{scratch}/fo").collect()] == [5]
 
 
-def test_day_delivered_after_a_later_snapshot_counts_once(spark, scratch):
-    table = daily_merge.saved_table(spark, f"{scratch}/days", compact_every=2)
-    counts = spark.createDataFrame([(1, 1)], "id BIGINT, followers BIGINT")
-    merged = []
+def test_days_merge_in_any_order(spark, scratch):
+    table = f"{scratch}/days"
     for day in (1, 2, 4, 5, 3, 6, 7, 3):
-        merged.append(daily_merge.merge_day(table, dt.date(2026, 3, day), counts))
-    assert merged == [True] * 7 + [False]
-    assert [tuple(r) for r in table.read().collect()] == [(1, 7, dt.date(2026, 3, 7))]
+        rows = [(1, 1, None, dt.datetime(2026, 3, day, 12), None)]
+        daily_merge.merge_days(spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA), table)
+    assert [tuple(r) for r in daily_merge.saved_counts(spark, table).collect()] == [(1, 7, dt.date(2026, 3, 7))]
+
+
+def test_hours_are_cut_in_utc(spark, scratch):
+    rows = [(1, 7, T0 + dt.timedelta(minutes=m), T0 + dt.timedelta(hours=1), None) for m in (5, 50)]
+    _write(spark, rows, f"{scratch}/utc/landing")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        out = f"{scratch}/utc/out"
+        fs.start_hourly_follows(spark, f"{scratch}/utc/landing", out, f"{scratch}/utc/ck").awaitTermination()
+        fs.finish_hourly_follows(spark, out)
+        got = fs.read_hourly_follows(spark, out).selectExpr("unix_seconds(window_start) % 3600", "follows").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [(0, 2)]
 
 
 def test_point_assignment_stream(spark, scratch):
@@ -135,107 +147,71 @@ def test_edge_line_stream(spark, scratch):
     assert els.read_rejects(spark, f"{scratch}/out").count() == 2
 
 
+def _merged(spark, rows, table):
+    daily_merge.merge_days(spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA), table)
+    return {tuple(r) for r in daily_merge.saved_counts(spark, table).collect()}
+
+
 def test_daily_merge_is_idempotent(spark, scratch):
-    rows = _follow_rows()
-    df = spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA)
-    table = f"{scratch}/table"
-    first = {tuple(r) for r in daily_merge.merge_all_days(spark, df, table, f"{scratch}/s1").collect()}
+    rows, table = _follow_rows(), f"{scratch}/table"
+    # A run that was lost after writing part of its rows.
+    assert _merged(spark, rows[:2], table) == {(13, 2, dt.date(2026, 3, 1))}
+    first = _merged(spark, rows, table)
     assert first == {(13, 6, dt.date(2026, 3, 3)), (4, 1, dt.date(2026, 3, 1)), (7, 2, dt.date(2026, 3, 2))}
-    again = {tuple(r) for r in daily_merge.merge_all_days(spark, df, table, f"{scratch}/s2").collect()}
-    assert again == first
-    t = daily_merge.saved_table(spark, table)
-    counts = spark.createDataFrame([(4, 2)], "id BIGINT, followers BIGINT")
-    assert not daily_merge.merge_day(t, dt.date(2026, 3, 2), counts)
-    assert daily_merge.merge_day(t, dt.date(2026, 3, 4), counts)
-    assert {r["id"]: r["followers"] for r in t.read().collect()}[4] == 3
+    assert _merged(spark, rows, table) == first
+    assert _merged(spark, rows[4:6], table) == first
+    new = _merged(spark, [(9, 4, None, T0 + dt.timedelta(days=3), None)] * 2, table)
+    assert (4, 3, dt.date(2026, 3, 4)) in new and len(new) == 3
+    assert _merged(spark, [], f"{scratch}/empty") == set()
+
+
+def test_daily_merge_refuses_rows_without_a_day(spark, scratch):
+    with pytest.raises(Exception, match="without arrived_at"):
+        _merged(spark, [(1, 2, T0, None, None)], f"{scratch}/table")
 
 
-def test_daily_merge_across_snapshots(spark, scratch):
-    """Increments folded into snapshots give the same table as one big count."""
+def test_daily_merge_of_many_days(spark, scratch):
+    """Days merged together or one by one give the same table as one big count."""
     import random
 
     rng = random.Random(11)
     rows = []
     for _ in range(400):
         arrived = T0 + dt.timedelta(hours=rng.randint(0, 24 * 20))
-        rows.append((rng.randint(1, 9), rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 13, 13, 13]),
-                     None, arrived, None))
-    df = spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA)
-    table = f"{scratch}/table"
-    got = {r["id"]: (r["followers"], r["last_batch"]) for r in
-           daily_merge.merge_all_days(spark, df, table, f"{scratch}/s").collect()}
-    expect: dict[int, tuple[int, dt.date]] = {}
+        rows.append((rng.randint(1, 9), rng.choice([None, *range(1, 13), 13, 13, 13, 13]), None, arrived, None))
+    expect: dict = {}
     for _, dst, _, arrived, _ in rows:
         n, last = expect.get(dst, (0, arrived.date()))
         expect[dst] = (n + 1, max(last, arrived.date()))
-    assert got == expect
-    t = daily_merge.saved_table(spark, table)
-    assert len(t.snapshots.numbers()) >= 2 and t.changes.numbers()
-
+    got = _merged(spark, rows, f"{scratch}/table")
+    assert {i: (n, last) for i, n, last in got} == expect and len(got) == len(expect)
 
-def test_versioned_table_merge_on_read(spark, scratch):
-    """Change sets and periodic snapshots read back as a plain per-key upsert."""
-    import random
-
-    rng = random.Random(7)
-    schema = "k BIGINT, tag STRING, n BIGINT"
-    table = VersionedTable(spark, f"{scratch}/vt", ["k", "tag"], schema, compact_every=3)
-    model: dict[tuple, int] = {}
-    history = []
-    for version in range(10):
-        keys = {(rng.choice([None, 1, 2, 3, 4, 5]), rng.choice([None, "a", "b"])) for _ in range(4)}
-        rows = [(k, t, version * 10 + i) for i, (k, t) in enumerate(sorted(keys, key=str))]
-        assert table.merge(version, spark.createDataFrame(rows, schema))
-        # A replayed version is skipped and leaves the table as it was.
-        assert not table.merge(version, spark.createDataFrame([(1, "a", -1)], schema))
-        model.update({(k, t): n for k, t, n in rows})
-        history.append(dict(model))
-        got = {(r["k"], r["tag"]): r["n"] for r in table.read().collect()}
-        assert table.read().count() == len(got)
-        assert got == model, version
-    assert table.snapshots.numbers() == [2, 5, 8]
-    for version in (0, 4, 6):
-        assert {(r["k"], r["tag"]): r["n"] for r in table.read(version).collect()} == history[version]
-
-
-def test_versioned_table_additive_fold(spark, scratch):
-    schema = "k BIGINT, n BIGINT"
-    table = VersionedTable(spark, f"{scratch}/vt", ["k"], schema, compact_every=2,
-                           fold=lambda values: [F.sum("n").alias("n")])
-    total: dict = {}
-    for version, rows in enumerate([[(1, 1), (None, 2)], [(1, 3)], [(2, 5), (None, 1)], [(1, 1)], [(3, 7)]]):
-        assert table.merge(version, spark.createDataFrame(rows, schema))
-        assert not table.merge(version, spark.createDataFrame(rows, schema))
-        for k, n in rows:
-            total[k] = total.get(k, 0) + n
-        assert {r["k"]: r["n"] for r in table.read().collect()} == total
-    assert table.snapshots.numbers() == [1, 3]
-
-
-def test_keyed_streams_restart_across_snapshots(spark, scratch):
-    """Counts and pair upserts stay exact when batches alternate between change
-    sets and snapshots and the job is stopped and restarted in between."""
-    import functools
 
+def test_keyed_streams_ignore_replayed_batches(spark, scratch):
+    """Counts, histogram and pairs stay exact over a restart and when the last batch is written twice."""
     rows = _follow_rows()
-    batch = spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA)
-    want_counts = {r["id"]: r["followers"] for r in deg.in_degrees(batch).collect()}
-    for start, read, label, name, keys, schema in [
-        (fs.start_follower_counts, fs.read_follower_counts, "c", "counts", ["id"], fs.COUNTS_SCHEMA),
-        (fs.start_pair_upsert, fs.read_pairs, "p", "pairs", ["src", "dst"], fs.PAIRS_SCHEMA),
+    want = {r["id"]: r["followers"] for r in deg.in_degrees(spark.createDataFrame(rows, fs.FOLLOWS_SCHEMA)).collect()}
+    for start, read, table in [
+        (fs.start_follower_counts, fs.read_follower_counts, "counts"),
+        (fs.start_follower_histogram, fs.read_follower_histogram, "histogram"),
+        (fs.start_pair_upsert, fs.read_pairs, "pairs"),
     ]:
-        src, out, ck = f"{scratch}/{label}/landing", f"{scratch}/{label}/out", f"{scratch}/{label}/ck"
-        run = functools.partial(start, spark, src, out, ck, 1, True, compact_every=2)
+        src, out, ck = (f"{scratch}/{table}/{x}" for x in ("landing", "out", "ck"))
         _write(spark, rows[:3], f"{src}/part=0")
         _write(spark, rows[3:6], f"{src}/part=1")
-        run().awaitTermination()  # batch 0: change set, batch 1: snapshot
+        start(spark, src, out, ck, 1).awaitTermination()
         _write(spark, rows[6:], f"{src}/part=2")  # arrives while the job is stopped
-        run().awaitTermination()  # batch 2: change set after the snapshot
-        run().awaitTermination()  # nothing new
-        table = VersionedTable(spark, f"{out}/{name}", keys, schema)
-        assert table.snapshots.numbers() == [1] and table.changes.numbers() == [0, 2]
-        got = read(spark, out)
-        if label == "c":
-            assert {r["id"]: r["followers"] for r in got.collect()} == want_counts
+        start(spark, src, out, ck, 1).awaitTermination()
+        start(spark, src, out, ck, 1).awaitTermination()  # nothing new
+        got = sorted(map(tuple, read(spark, out).collect()), key=str)
+        written = spark.read.parquet(f"{out}/{table}")
+        assert {r["batch"] for r in written.select("batch").distinct().collect()} == {0, 1, 2}
+        again = spark.createDataFrame(written.where("batch = 2").drop("batch").collect(), written.drop("batch").schema)
+        append_batch(again, 2, f"{out}/{table}")
+        assert sorted(map(tuple, read(spark, out).collect()), key=str) == got
+        if table == "counts":
+            assert dict(got) == want
+        elif table == "histogram":
+            assert dict(got) == {6: 1, 2: 1, 1: 1}
         else:
-            assert sum(r["events"] for r in got.collect()) == len(rows) and got.count() == 7
+            assert sum(r[-1] for r in got) == len(rows) and len(got) == 7
