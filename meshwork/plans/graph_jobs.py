@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.operators import adjacency as adj
+from meshwork.operators import cores
+from meshwork.operators import distances
 from meshwork.operators import importance
 from meshwork.operators import partition as part
 from meshwork.operators import paths
@@ -346,3 +348,13 @@ def link_triangles(spark: SparkSession, root: str) -> DataFrame:
 def link_importance(spark: SparkSession, root: str) -> DataFrame:
     """How likely a surfer who follows links at random is at each vertex of the link graph."""
     return importance.importance(read_table(spark, root, "adjacency", "id", "neighbors"))
+
+
+def link_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Every vertex's links, and how densely linked the core is that it belongs to."""
+    return cores.core_numbers(read_table(spark, root, "adjacency", "id", "neighbors"))
+
+
+def link_distance_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of vertex pairs within each number of steps along links."""
+    return distances.distance_profile(read_table(spark, root, "adjacency", "id", "neighbors"))

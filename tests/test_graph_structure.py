@@ -9,6 +9,8 @@ import pytest
 
 from meshwork.functions.formatting import plain_double_text, two_decimals
 from meshwork.operators.components import components, with_sizes
+from meshwork.operators.cores import core_numbers
+from meshwork.operators.distances import distance_profile
 from meshwork.operators.importance import importance
 from meshwork.operators.partition import BFS, assign
 from meshwork.plans import follows_jobs, graph_jobs
@@ -89,3 +91,78 @@ def test_numbers_of_any_size(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert [r[0] for r in df.select(plain_double_text("v")).collect()] == list(values.values())
     assert two_decimals(1e27) == "1000000000000000013287555072.00" and two_decimals(-0.125) == "-0.13"
+
+
+def plain_cores(lines):
+    near = {v: set() for i, to in lines for v in (i, *to) if v is not None}
+    for i, to in lines:
+        for x in to:
+            if x is not None and x != i:
+                near[i].add(x)
+                near[x].add(i)
+    left, core, k = {v: set(x) for v, x in near.items()}, {}, 0
+    while left:
+        v = min(left, key=lambda v: len(left[v]))
+        k = max(k, len(left[v]))
+        core[v] = (len(near[v]), k)
+        for x in left.pop(v):
+            left[x].discard(v)
+    return core
+
+
+def check_cores(df, lines):
+    rows = df.collect()
+    assert {r["id"]: (r["links"], r["core"]) for r in rows} == plain_cores(lines)
+    assert len(rows) == len(plain_cores(lines))
+
+
+def test_core_numbers(spark):
+    rng = random.Random(3)
+    lines = [(i, [rng.randrange(80) for _ in range(rng.randrange(7))]) for i in range(60)]
+    # A clique with a tail, a star, a vertex on two lines, null and own entries.
+    lines += [(i, list(range(100, 107))) for i in range(100, 107)] + [(i, [i + 1]) for i in range(106, 112)]
+    lines += [(200, list(range(201, 1500))), (3, [None, 3, 3, 61]), (300, []), (301, [301])]
+    df = spark.createDataFrame(lines, "id bigint, neighbors array<bigint>")
+    check_cores(core_numbers(df), lines)
+    assert core_numbers(df.limit(0)).collect() == []
+
+
+def test_link_core_numbers(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.01/adjacency.parquet").collect()
+    check_cores(graph_jobs.link_core_numbers(spark, f"{data_root}/sf0.01"), [(r["id"], r["neighbors"]) for r in rows])
+
+
+def plain_profile(lines):
+    near = {v: set() for i, to in lines for v in (i, *to) if v is not None}
+    for i, to in lines:
+        near[i].update(x for x in to if x is not None)
+    at = {}
+    for v in near:
+        seen, edge, far = {v}, {v}, 0
+        while edge := {x for y in edge for x in near[y]} - seen:
+            seen, far = seen | edge, far + 1
+            at[far] = at.get(far, 0) + len(edge)
+    return {d: sum(n for e, n in at.items() if e <= d) for d in at}
+
+
+def check_profile(df, lines, error):
+    got, want = [(r["distance"], r["pairs"]) for r in df.collect()], plain_profile(lines)
+    assert [d for d, _ in got] == list(range(1, len(got) + 1)) and set(dict(got)) <= set(want)
+    assert all(abs(n - want[d]) <= error * want[d] for d, n in got)
+    assert not want or abs(got[-1][1] - max(want.values())) <= error * max(want.values())
+    assert [n for _, n in got] == sorted(n for _, n in got)
+
+
+def test_distance_profile(spark):
+    rng = random.Random(5)
+    lines = [(i, [rng.randrange(90) for _ in range(rng.randrange(3))]) for i in range(80)] + [(i, [i + 1]) for i in range(100, 108)]
+    lines += [(3, [None, 3, 3, 61]), (300, [])]
+    df = spark.createDataFrame(lines, "id bigint, neighbors array<bigint>")
+    check_profile(distance_profile(df), lines, 1e-9)  # sets this small are counted exactly
+    check_profile(distance_profile(df, 5), lines, 0.5)
+    assert distance_profile(df.limit(0)).collect() == []
+
+
+def test_link_distance_profile(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/adjacency.parquet").collect()
+    check_profile(graph_jobs.link_distance_profile(spark, sf0001), [(r["id"], r["neighbors"]) for r in rows], 0.1)
