@@ -14,6 +14,7 @@ from meshwork.operators import components
 from meshwork.operators import degrees as deg
 from meshwork.operators import follow_quality as fq
 from meshwork.operators import sketches
+from meshwork.operators import strong
 from meshwork.session import work_dir
 from meshwork.sources.tables import read_table
 from meshwork.sources.text import read_lines, read_tsv, write_ordered_lines, write_tsv
@@ -238,3 +239,8 @@ def follower_histogram_by_client(spark: SparkSession, root: str) -> DataFrame:
 def follow_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of accounts that no follow connects to the rest, with their sizes."""
     return components.with_sizes(components.components(read_table(spark, root, "follows", "src", "dst")))
+
+
+def follow_strong_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that reach each other along follows, and how all others relate to the largest."""
+    return strong.strong_components(read_table(spark, root, "follows", "src", "dst"))
