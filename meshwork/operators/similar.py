@@ -11,12 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meshwork.operators.skew import task_share
 from meshwork.session import work_dir
 
 # 40 bands of 3 hashes find a pair with similarity 0.5 with a chance of 0.995, and surely one with equal followers.
 BANDS, BAND_HASHES = 40, 3
 
 
+def signed(follows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``dst, followers, h0, h1, ...``: signatures of the accounts in ``sizes(dst, followers)``.
+
+    A signature is larger than a few followers.  With a merge join these meet in one task before it is made.
+    """
+    hashes = [F.min(F.xxhash64("src", F.lit(i))).alias(f"h{i}") for i in range(BANDS * BAND_HASHES)]
+    return follows.join(sizes, "dst").groupBy("dst", "followers").agg(*hashes)
+
+
 def similar_accounts(follows: DataFrame, least: float = 0.5, min_followers: int = 5) -> DataFrame:
     """``account_a, account_b, common, similarity`` of pairs with a similarity of ``least`` or more.
 
@@ -29,8 +39,11 @@ def similar_accounts(follows: DataFrame, least: float = 0.5, min_followers: int
     follows.toDF("src", "dst").dropna().distinct().write.parquet(f"{folder}/follows")
     follows = spark.read.parquet(f"{folder}/follows")
 
-    hashes = [F.min(F.xxhash64("src", F.lit(i))).alias(f"h{i}") for i in range(BANDS * BAND_HASHES)]
-    signatures = follows.groupBy("dst").agg(F.count(F.lit(1)).alias("followers"), *hashes).where(F.col("followers") >= min_followers)
+    sizes = follows.groupBy("dst").agg(F.count(F.lit(1)).alias("followers")).where(F.col("followers") >= min_followers)
+    sizes.write.parquet(f"{folder}/sizes")
+    sizes, busy = spark.read.parquet(f"{folder}/sizes"), F.col("followers") > task_share(spark, follows.count())
+    # A busy account's followers stay spread over tasks; each task sends one signature of its share.
+    signatures = signed(follows, sizes.where(~busy).hint("merge")).union(signed(follows, F.broadcast(sizes.where(busy))))
     band = lambda i: F.xxhash64(F.lit(i), *[f"h{n}" for n in range(i * BAND_HASHES, (i + 1) * BAND_HASHES)])
     signatures.select("dst", "followers", F.explode(F.array(*map(band, range(BANDS)))).alias("band")).write.parquet(f"{folder}/bands")
     bands = spark.read.parquet(f"{folder}/bands")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from meshwork.operators.similar import similar_accounts
+from meshwork.operators.similar import signed, similar_accounts
 from meshwork.operators.strong import strong_components
 from meshwork.plans import follows_jobs
 
@@ -77,3 +77,16 @@ def test_similar_accounts(spark):
     got = {(r["account_a"], r["account_b"]): (r["common"], r["similarity"]) for r in found}
     assert len(found) == len(got) and got.items() <= want.items()
     assert len(got) >= 0.95 * len(want) and {p for p in want if want[p][1] == 1} <= set(got)
+
+
+def test_busy_account_has_its_doubles(spark):
+    rows = [(f, a) for a in (1, 2) for f in range(1500)] + [(f, 3) for f in range(800)]  # 1 and 2 are over a task's share
+    found = similar_accounts(spark.createDataFrame(rows, "src bigint, dst bigint")).collect()
+    assert {(r["account_a"], r["account_b"]): r["common"] for r in found} == {(1, 2): 1500, (1, 3): 800, (2, 3): 800}
+
+
+def test_followers_and_not_signatures_are_shuffled(spark):
+    follows = spark.createDataFrame([(1, 2)], "src bigint, dst bigint")
+    sizes = spark.createDataFrame([(2, 1)], "dst bigint, followers bigint")
+    plan = signed(follows, sizes.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
