@@ -1,6 +1,7 @@
 """Physical-plan checks: pruned scans, no Python in the hot path, no Cartesian joins."""
 
 from meshwork.operators import matrix as mx
+from meshwork.operators import paths
 from meshwork.plans import follows_jobs, graph_jobs, kmeans_jobs
 
 
@@ -29,6 +30,12 @@ def test_no_python_or_cartesian_nodes(spark, sf001):
             assert bad not in plan, (bad, plan)
 
 
+def test_two_step_paths_travel_as_lists(spark):
+    adjacency = spark.createDataFrame([(1, [2, 3]), (2, [3])], "id BIGINT, neighbors ARRAY<BIGINT>")
+    plan = _plan(paths.two_hop_path_counts(spark, adjacency))
+    assert "Exchange" not in plan[: plan.index("Generate")]  # single paths are counted in the task that lists them
+
+
 def test_small_right_matrix_is_broadcast(spark, sf001):
     m = spark.read.parquet(f"{sf001}/matrix_m.parquet")
     n = spark.read.parquet(f"{sf001}/matrix_n.parquet")
