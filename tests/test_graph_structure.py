@@ -10,6 +10,7 @@ import pytest
 from meshwork.functions.formatting import plain_double_text, two_decimals
 from meshwork.operators.components import components, with_sizes
 from meshwork.operators.cores import core_numbers
+from meshwork.operators import distances
 from meshwork.operators.distances import distance_profile
 from meshwork.operators.importance import importance
 from meshwork.operators.partition import BFS, assign
@@ -166,3 +167,10 @@ def test_distance_profile(spark):
 def test_link_distance_profile(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/adjacency.parquet").collect()
     check_profile(graph_jobs.link_distance_profile(spark, sf0001), [(r["id"], r["neighbors"]) for r in rows], 0.1)
+
+
+def test_distance_sketches_stay_small(spark, monkeypatch, scratch):
+    monkeypatch.setattr(distances, "work_dir", lambda *_: scratch)
+    lines = [(0, list(range(1, 9000))), (9000, [0])]
+    check_profile(distance_profile(spark.createDataFrame(lines, "id bigint, neighbors array<bigint>")), lines, 0.1)
+    assert spark.read.parquet(f"{scratch}/1").selectExpr("max(length(sketch))").first()[0] < 2100  # bytes
