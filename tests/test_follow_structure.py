@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from meshwork.operators.similar import signed, similar_accounts
+from meshwork.operators import strong
 from meshwork.operators.strong import strong_components
 from meshwork.plans import follows_jobs
 
@@ -54,6 +59,17 @@ def test_strong_components_of_nothing(spark):
     assert strong_components(spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
 
 
+@pytest.mark.parametrize("module, job", [(strong, strong_components)])
+def test_one_large_group_is_found_without_copies_of_its_links(spark, monkeypatch, scratch, module, job):
+    rng = random.Random(3)
+    links = {(rng.randrange(200), rng.randrange(200)) for _ in range(6000)}
+    links = [link for link in links if link[0] < link[1]] + [(199, 0)] + [(i + 1, i) for i in range(199)]
+    monkeypatch.setattr(module, "work_dir", lambda spark, label: f"{scratch}/{module.__name__}")
+    assert job(spark.createDataFrame(links, "a bigint, b bigint")).select("component").distinct().collect() == [(0,)]
+    saved = Path(f"{scratch}/{module.__name__}").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in saved) < 1.5 * len(links)
+
+
 def test_follow_strong_components(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/follows.parquet").select("src", "dst").collect()
     check_strong(follows_jobs.follow_strong_components(spark, sf0001), [tuple(r) for r in rows])

@@ -1,7 +1,10 @@
 """Physical-plan checks: pruned scans, no Python in the hot path, no Cartesian joins."""
 
+from pyspark.sql import functions as F
+
 from meshwork.operators import matrix as mx
 from meshwork.operators import paths
+from meshwork.operators.skew import Resting
 from meshwork.plans import follows_jobs, graph_jobs, kmeans_jobs
 
 
@@ -42,6 +45,16 @@ def test_small_right_matrix_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in _plan(mx.partial_products(spark, m, n))
 
 
+def test_resting_rows_stay_in_place(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") < 9000, 7).otherwise(F.col("id")).alias("a"), F.col("id").alias("b"))
+    resting = Resting(rows, "a", 20_000)
+    found = resting.lookup(spark.range(5, 10_005).select(F.col("id").alias("a"), (F.col("id") * 2).alias("value")))
+    plan = _plan(found)
+    assert resting.often == [7] and "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+    assert found.agg(F.count("*"), F.sum("value")).first() == (10_005, 9000 * 14 + sum(2 * x for x in range(9000, 10_005)))
+    resting.release()
+
+
 def test_small_frontier_scans_the_graph_in_place(spark):
     """A round with few offers joins them by broadcast: the cached graph is
     scanned where it is instead of being shuffled by id."""
