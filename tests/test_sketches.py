@@ -50,6 +50,17 @@ def test_two_hop_reach_against_brute_force(spark):
     assert got == want
 
 
+def test_hubs_are_broadcast_and_change_no_reach(spark):
+    # Vertices 0 to 2 have long lists and are linked from everywhere.
+    lists = {v: [v % 3, (v + 1) % 3, v + 1][: 1 + v % 3] for v in range(3, 60)} | {v: list(range(v, 900, v + 2)) for v in range(3)}
+    df = spark.createDataFrame(list(lists.items()), "id bigint, neighbors array<bigint>")
+    reach = lambda v: len({c for b in lists[v] for c in [b, *lists.get(b, [])]} - {v})
+    for hubs in (0, 2, 32):
+        found = paths.approx_two_hop_reach(df, hubs=hubs)
+        assert {r["id"]: r["reach"] for r in found.collect()} == {v: reach(v) for v in lists}
+        assert ("LeftOuter, BuildRight" in found._jdf.queryExecution().executedPlan().toString()) == (hubs > 0)
+
+
 def test_two_hop_path_counts_against_brute_force(spark):
     adjacency = {0: [1, 2, 2, 0], 1: [3, 4, 0], 2: [4, 5, 0], 3: [0], 4: [6]}
     rows = [(i, v, ns) for i, (v, ns) in enumerate(adjacency.items())]
