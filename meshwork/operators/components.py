@@ -1,6 +1,9 @@
 """Connected groups of a graph, found by linking neighbours to the smallest member they know.
 
-Two steps alternate.  Each vertex first hands its larger neighbours to the smallest vertex it
+Most graphs have one group far larger than all others.  It is found first, by following links from the vertex
+that has most, and taken out.  Where that takes too many steps, as along chains, it stays with the rest.
+
+For the rest, two steps alternate.  Each vertex first hands its larger neighbours to the smallest vertex it
 knows, then its smaller ones.  Links thus turn into one star per group, in a number of
 rounds that grows with the logarithm of the graph's size.  Every round is saved, so a lost
 executor costs one round at most.
@@ -14,9 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meshwork.operators.skew import lookup_join
+from meshwork.operators.reach import reached, saved
+from meshwork.operators.skew import Resting, lookup_join
 from meshwork.session import work_dir
 
+# Steps from the vertex with most links within which the largest group is expected.
+LARGEST_STEPS = 15
+
 
 def _saved(links: DataFrame, path: str) -> tuple[DataFrame, tuple]:
     """Distinct links on disk, and a mark that changes when they do: their number and a sum of hashes."""
@@ -43,7 +50,17 @@ def components(links: DataFrame) -> DataFrame:
     folder, turn = work_dir(links.sparkSession, "components"), 0
     links = links.toDF("a", "b").where("a is not null and b is not null")
     ids = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    stars, mark = _saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), f"{folder}/0")
+    pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs, rows = saved(pairs.distinct(), f"{folder}/links")
+    ways = [(Resting(pairs, "a", rows), "b"), (Resting(pairs, "b", rows), "a")]
+    first = pairs.groupBy(F.col("b").alias("id")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "id").limit(1)
+    large, whole = reached(ways, first.select("id"), f"{folder}/large", LARGEST_STEPS)
+    large = large if whole else large.limit(0)
+    least = large.agg(F.min("id")).first()[0]
+    # Both ends of a link are in the group, or neither is.
+    stars, mark = _saved(ways[0][0].lookup(ids.join(large, "id", "left_anti").toDF("a")).select("a", "b"), f"{folder}/0")
+    for links, _ in ways:
+        links.release()
     while True:
         both = stars.union(stars.select("b", "a"))
         handed = _with_least(both, 2 * mark[0]).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
@@ -55,7 +72,8 @@ def components(links: DataFrame) -> DataFrame:
         if new == mark:
             break
         mark = new
-    return ids.join(stars.toDF("id", "component"), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    groups = stars.toDF("id", "component").union(large.select("id", F.lit(least).cast("bigint")))
+    return ids.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def with_sizes(groups: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meshwork.operators.similar import signed, similar_accounts
-from meshwork.operators import strong
+from meshwork.operators import components, strong
 from meshwork.operators.strong import strong_components
 from meshwork.plans import follows_jobs
 
@@ -59,7 +59,7 @@ def test_strong_components_of_nothing(spark):
     assert strong_components(spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
 
 
-@pytest.mark.parametrize("module, job", [(strong, strong_components)])
+@pytest.mark.parametrize("module, job", [(strong, strong_components), (components, components.components)])
 def test_one_large_group_is_found_without_copies_of_its_links(spark, monkeypatch, scratch, module, job):
     rng = random.Random(3)
     links = {(rng.randrange(200), rng.randrange(200)) for _ in range(6000)}
@@ -70,6 +70,12 @@ def test_one_large_group_is_found_without_copies_of_its_links(spark, monkeypatch
     assert sum(pq.read_metadata(file).num_rows for file in saved) < 1.5 * len(links)
 
 
+def test_long_chain_is_one_component(spark):
+    links = [(i, i + 1) for i in range(100)] + [(200, 201)]
+    found = components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert {tuple(r) for r in found} == {(i, 0) for i in range(101)} | {(200, 200), (201, 200)}
+
+
 def test_follow_strong_components(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/follows.parquet").select("src", "dst").collect()
     check_strong(follows_jobs.follow_strong_components(spark, sf0001), [tuple(r) for r in rows])
