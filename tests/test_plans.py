@@ -45,6 +45,13 @@ def test_small_right_matrix_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in _plan(mx.partial_products(spark, m, n))
 
 
+def test_products_are_summed_and_sorted_where_they_arise(spark, sf001):
+    m = spark.read.parquet(f"{sf001}/matrix_m.parquet")
+    n = spark.read.parquet(f"{sf001}/matrix_n.parquet")
+    plan = _plan(mx.multiply(spark, m, n))
+    assert "Exchange" not in plan[: plan.index("Generate")]
+
+
 def test_resting_rows_stay_in_place(spark):
     rows = spark.range(20_000).select(F.when(F.col("id") < 9000, 7).otherwise(F.col("id")).alias("a"), F.col("id").alias("b"))
     resting = Resting(rows, "a", 20_000)
