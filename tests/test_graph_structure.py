@@ -10,7 +10,7 @@ import pytest
 from meshwork.functions.formatting import plain_double_text, two_decimals
 from meshwork.operators.components import components, with_sizes
 from meshwork.operators.cores import core_numbers
-from meshwork.operators import distances
+from meshwork.operators import distances, importance as importance_module
 from meshwork.operators.distances import distance_profile
 from meshwork.operators.importance import importance
 from meshwork.operators.partition import BFS, assign
@@ -77,6 +77,15 @@ def test_importance(spark):
     check_importance(importance(spark.createDataFrame(lines, "id bigint, neighbors array<bigint>")), lines)
 
 
+def test_importance_sends_only_what_counts(spark, monkeypatch, scratch):
+    monkeypatch.setattr(importance_module, "work_dir", lambda *_: f"{scratch}/rounds")
+    # The two vertices of the ring take the longest; all others are done after a few rounds.
+    lines = [(i, [i + 1]) for i in range(0, 300, 3)] + [(1000, [1001]), (1001, [1000, 1000])]
+    check_importance(importance(spark.createDataFrame(lines, "id bigint, neighbors array<bigint>")), lines)
+    rows = spark.read.parquet(f"{scratch}/rounds").groupBy("turn").count().orderBy("turn").collect()
+    assert rows[0]["count"] == 202 and all(r["count"] <= 2 for r in rows[2:])
+
+
 def test_link_importance(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/adjacency.parquet").collect()
     check_importance(graph_jobs.link_importance(spark, sf0001), [(r["id"], r["neighbors"]) for r in rows])
