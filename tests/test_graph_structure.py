@@ -10,7 +10,7 @@ import pytest
 from meshwork.functions.formatting import plain_double_text, two_decimals
 from meshwork.operators.components import components, with_sizes
 from meshwork.operators.cores import core_numbers
-from meshwork.operators import distances, importance as importance_module
+from meshwork.operators import cores, distances, importance as importance_module
 from meshwork.operators.distances import distance_profile
 from meshwork.operators.importance import importance
 from meshwork.operators.partition import BFS, assign
@@ -137,6 +137,15 @@ def test_core_numbers(spark):
     assert core_numbers(df.limit(0)).collect() == []
 
 
+def test_core_numbers_renew_their_bounds(spark, monkeypatch, scratch):
+    monkeypatch.setattr(cores, "work_dir", lambda *_: scratch)
+    # Along a chain, values fall from both ends, by one vertex a round.
+    lines = [(i, [i + 1]) for i in range(16)]
+    check_cores(core_numbers(spark.createDataFrame(lines, "id bigint, neighbors array<bigint>")), lines)
+    at = lambda turn, name: {r["id"]: r[name] for r in spark.read.parquet(f"{scratch}/{turn}").collect()}
+    assert at(4, "bound") == at(0, "core") != at(4, "core") == at(5, "bound")
+
+
 def test_link_core_numbers(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.01/adjacency.parquet").collect()
     check_cores(graph_jobs.link_core_numbers(spark, f"{data_root}/sf0.01"), [(r["id"], r["neighbors"]) for r in rows])
