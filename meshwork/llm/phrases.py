@@ -28,6 +28,8 @@ from meshwork.session import work_dir
 BYTES_PER_SLOT, FEWEST_SLOTS, MOST_SLOTS = 64, 1 << 20, 1 << 28
 #: The counts travel in blocks of so many slots.
 BLOCK = 1 << 16
+#: Different windows that a task gathers before it hands them on.
+MOST_WINDOWS = 400_000
 #: Marks that end a piece; phrases never cross them.
 MARKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = b","
@@ -116,8 +118,16 @@ def _frequent_slots(
     return bits.ravel()
 
 
+def _merged(batches: list[pa.RecordBatch], keys: list[str]) -> list[pa.RecordBatch]:
+    """Rows with equal keys as one, their ``n`` summed."""
+    table = pa.Table.from_batches(batches).group_by(keys).aggregate([("n", "sum")])
+    return table.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches(max_chunksize=20_000)
+
+
 def count_windows(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
-    """``lang, w1 .. w<longest>, n``: how often each padded window occurs, counted per batch of text.
+    """``lang, w1 .. w<longest>, n``: how often each padded window occurs, counted per task.
+
+    A task with very many different windows counts them in several goes.
 
     A window ends where the piece ends or where one more word makes a phrase that surely occurs
     fewer than ``min_count`` times.  Words that are too rare by themselves are counted
@@ -134,7 +144,7 @@ def count_windows(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
     given = docs.sparkSession.sparkContext.broadcast(known)
     names = [f"w{k}" for k in range(1, longest + 1)]
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             for lang, at, words, stop in _words(batch):
                 # The padding is a word of its own behind all others.
@@ -151,6 +161,20 @@ def count_windows(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
                     n = pa.concat_arrays([n, pa.array([rare], pa.int64())])
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), *columns, n], ["lang", *names, "n"])
 
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in found(batches):
+            held.append(batch)
+            size += batch.num_rows
+            if size > MOST_WINDOWS:
+                held = _merged(held, ["lang", *names])
+                size = sum(b.num_rows for b in held)
+                if size > MOST_WINDOWS // 2:
+                    yield from held
+                    held, size = [], 0
+        if held:
+            yield from _merged(held, ["lang", *names])
+
     return docs.mapInArrow(windows, f"lang string, {', '.join(f'{x} string' for x in names)}, n bigint")
 
 

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from meshwork.llm.phrases import mine_phrases
+from meshwork.llm.phrases import count_windows, mine_phrases
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -57,3 +57,10 @@ def test_partly_covered_phrases(spark):
 
 def test_no_rows(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_a_task_hands_on_each_window_once(spark):
+    # Two long texts are counted one after the other.
+    docs = spark.createDataFrame([("en", "big red bus. " * 250_000)] * 2, "lang string, text string").coalesce(1)
+    rows = count_windows(docs, 5, 3).collect()
+    assert {(r["w1"], r["n"]) for r in rows} == {("big", 500_000), ("red", 500_000), ("bus", 500_000)} and len(rows) == 3
