@@ -9,6 +9,7 @@ the full tokenizer.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -32,11 +33,21 @@ def part_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     ).replace("\\\\", "\\"):
         return whole
     split, model = regex.compile(PATTERN), tokenizer.model
-    words = PartMemory(lambda word: np.array(
-        [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(BYTE_NAMES))], "<u4"
-    ).tobytes())
+
+    def word_ids(word: str) -> bytes:
+        # Printable ASCII characters are their own byte names.
+        named = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_NAMES)
+        ids = [t.id for t in model.tokenize(named)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    words = PartMemory(word_ids)
 
     def encode(part: str) -> bytes:
+        # Most parts are one plain word, perhaps with one other character behind it.
+        if part.isascii() and part.isalpha():
+            return words[part.lower()]
+        if part.isascii() and part[:-1].isalpha() and part.isprintable():
+            return words[part[:-1].lower()] + words[part[-1]]
         # Special tokens' names hold "<|"; letters up to U+024F have no marks to compose; and
         # what counts as white space differs for control characters.
         if "<|" in part or not part.isprintable() or not part.isascii() and max(part) > "ɏ":

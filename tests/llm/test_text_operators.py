@@ -237,6 +237,22 @@ def test_parts_encode_like_whole_texts(tokenizer):
         assert np.frombuffer(own, "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_are_not_split(tokenizer, monkeypatch):
+    split = []
+
+    class Pattern:
+        def findall(self, text):
+            split.append(text)
+            return token_count.WORDS.findall(text)
+
+    monkeypatch.setattr(encoding.regex, "compile", lambda pattern: Pattern())
+    model = Tokenizer.from_str(tokenizer)
+    encode = encoding.part_encoder(model)
+    for part in ["Stone", "river,", "x1", "it's", "12", "été"]:
+        assert np.frombuffer(encode(part), "<u4").tolist() == model.encode(part, add_special_tokens=False).ids
+    assert split == ["it's", "12", "été"]
+
+
 def test_repeated_lines(spark):
     line, other = "A line that is long enough", "another line that is long enough"
     texts = [None, f"{line}\nshort\n{other}", f"short\n  a LINE that is  long enough\nrest", f"{other}\n{other}\nend", ""]
