@@ -35,7 +35,7 @@ ORDERS = (2, 4, 6)
 TABLES = len(ORDERS) + 1
 #: Slots of a table, as a power of two; a larger corpus deserves more.
 SLOT_BITS = 22
-#: Words whose counts every task knows; the rest are looked up by a join.
+#: At most so many words have counts that every task knows; the rest are looked up by a join.
 HEAD_WORDS = 200_000
 #: Steps between two updates of a document's weights, and the size of an update.
 STEPS, RATE = 512, 2.0
@@ -159,25 +159,31 @@ def count_steps(docs: DataFrame, code: ByteCode) -> np.ndarray:
                     ["chunk", "part", "slots", "counts"],
                 )
 
-    def add(table: pa.Table, kind: str) -> pa.Table:
-        total = np.zeros((2, CHUNK), np.int64)
+    def total(table: pa.Table, kind: str) -> np.ndarray:
+        sums = np.zeros((2, CHUNK), np.int64)
         for slots, counts in zip(table.column("slots"), table.column("counts")):
-            total[:, np.frombuffer(slots.as_py(), "<u2")] += np.frombuffer(counts.as_py(), kind).reshape(2, -1)
-        slots, counts = _packed(total, "<i8")
+            sums[:, np.frombuffer(slots.as_py(), "<u2")] += np.frombuffer(counts.as_py(), kind).reshape(2, -1)
+        return sums
+
+    def add(table: pa.Table) -> pa.Table:
+        slots, counts = _packed(total(table, "<i4"), "<i8")
         return pa.table({
             "chunk": table.column("chunk")[:1], "part": table.column("part")[:1], "slots": slots, "counts": counts,
         })
 
+    def log_odds(table: pa.Table) -> pa.Table:
+        zeros, ones = total(table, "<i8") + PRIOR
+        odds = np.clip(np.round(16 * np.log(ones / zeros)), -127, 127).astype(np.int8)
+        return pa.table({"chunk": table.column("chunk")[:1], "odds": pa.array([odds.tobytes()], pa.binary())})
+
     schema = "chunk bigint, part bigint, slots binary, counts binary"
     rows = docs.select("text").mapInArrow(work, schema)
     # In two steps, so that no task gathers the tables of all others.
-    rows = rows.groupBy("chunk", "part").applyInArrow(lambda t: add(t, "<i4"), schema)
-    rows = rows.groupBy("chunk").applyInArrow(lambda t: add(t, "<i8"), schema)
+    rows = rows.groupBy("chunk", "part").applyInArrow(add, schema)
+    rows = rows.groupBy("chunk").applyInArrow(log_odds, "chunk bigint, odds binary")
     odds = np.zeros(size, np.int8)
     for row in rows.toLocalIterator():
-        zeros, ones = np.frombuffer(row["counts"], "<i8").reshape(2, -1) + PRIOR
-        found = row["chunk"] * CHUNK + np.frombuffer(row["slots"], "<u2").astype(np.int64)
-        odds[found] = np.clip(np.round(16 * np.log(ones / zeros)), -127, 127)
+        odds[row["chunk"] * CHUNK :][:CHUNK] = np.frombuffer(row["odds"], np.int8)
     return odds.reshape(TABLES, -1)
 
 
@@ -266,12 +272,28 @@ def _byte_counts(words: DataFrame) -> np.ndarray:
     return counts
 
 
-def _rare_words(docs: DataFrame, head: dict[bytes, int], words: DataFrame) -> DataFrame:
+def common_words(words: DataFrame) -> pa.Table:
+    """``word, n`` of the most frequent words, ``HEAD_WORDS`` at most; words about as frequent stay together.
+
+    Ranking the words would send so many of them to the driver from every task.
+    """
+    level = F.floor(16 * F.log2("n"))
+    levels = words.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("kinds")).collect()
+    room, lowest = HEAD_WORDS, None
+    for row in sorted(levels, reverse=True):
+        room -= row["kinds"]
+        if room < 0:
+            break
+        lowest = row["level"]
+    return words.where(F.lit(False) if lowest is None else level >= lowest).select("word", "n").toArrow()
+
+
+def _rare_words(docs: DataFrame, head: pa.Table, words: DataFrame) -> DataFrame:
     """``doc_id, rare_known, rare_total``: known words outside the head, and their log counts."""
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(head))
+    shared = docs.sparkSession.sparkContext.broadcast(head.column("word"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
+        common = frozenset(shared.value.to_pylist())
         for batch in slices(batches, "text"):
             rows, found, times = [], [], []
             for row, text in enumerate(texts(batch.column("text"))):
@@ -307,13 +329,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     word_counts(training).write.parquet(folder)
     words = spark.read.parquet(folder)
     n, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    head = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()}
+    head = common_words(words)
     code = ByteCode(_byte_counts(words))
     shared = spark.sparkContext.broadcast((head, code, count_steps(training, code)))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, code, odds = shared.value
-        gains = {word: float(np.log10(n + 0.5) - np.log10(0.5)) for word, n in head.items()}
+        worth = np.log10(head.column("n").to_numpy() + 0.5) - np.log10(0.5)
+        gains = dict(zip(head.column("word").to_pylist(), worth.tolist()))
         for batch in slices(batches, "text", BATCH_BYTES):
             own, tokens, known, total = [], [], [], []
             for text in texts(batch.column("text")):

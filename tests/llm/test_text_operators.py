@@ -322,6 +322,14 @@ def test_scores(spark):
     assert held and all(r["score"] > -0.75 * len(texts[r["doc_id"]]) for r in held)
 
 
+def test_common_words_are_found_without_ranking_all(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "HEAD_WORDS", 3)
+    words = spark.createDataFrame([(b"a", 900), (b"b", 70), (b"c", 5), (b"d", 5), (b"e", 1)], "word binary, n bigint")
+    # Words that are equally common stay together, so the two with 5 are left to the join.
+    assert scoring.common_words(words).sort_by("word").to_pydict() == {"word": [b"a", b"b"], "n": [900, 70]}
+    assert scoring.common_words(words.where("n > 900")).num_rows == 0
+
+
 def test_steps_are_a_probability():
     code = scoring.ByteCode(np.arange(256))
     assert abs(sum(2.0 ** -code.sizes) - 1) < 1e-12
