@@ -43,15 +43,18 @@ def part_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     words = PartMemory(word_ids)
 
     def encode(part: str) -> bytes:
-        # Most parts are one plain word, perhaps with one other character behind it.
-        if part.isascii() and part.isalpha():
-            return words[part.lower()]
-        if part.isascii() and part[:-1].isalpha() and part.isprintable():
-            return words[part[:-1].lower()] + words[part[-1]]
-        # Special tokens' names hold "<|"; letters up to U+024F have no marks to compose; and
+        # Letters up to U+024F have no marks to compose; special tokens' names hold "<|"; and
         # what counts as white space differs for control characters.
-        if "<|" in part or not part.isprintable() or not part.isascii() and max(part) > "ɏ":
+        if not part.isascii() and max(part) > "ɏ":
             return whole(part)
-        return b"".join(map(words.__getitem__, split.findall(part.lower())))
+        lower = part.lower()
+        # Most parts are one word, perhaps with one mark or digit behind it.
+        if lower.isalpha():
+            return words[lower]
+        if "<|" in part or not part.isprintable():
+            return whole(part)
+        if lower[:-1].isalpha():
+            return words[lower[:-1]] + words[lower[-1]]
+        return b"".join(map(words.__getitem__, split.findall(lower)))
 
     return encode

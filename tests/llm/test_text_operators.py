@@ -248,9 +248,9 @@ def test_plain_words_are_not_split(tokenizer, monkeypatch):
     monkeypatch.setattr(encoding.regex, "compile", lambda pattern: Pattern())
     model = Tokenizer.from_str(tokenizer)
     encode = encoding.part_encoder(model)
-    for part in ["Stone", "river,", "x1", "it's", "12", "été"]:
+    for part in ["Stone", "river,", "x1", "it's", "12", "ÉTÉ", "İx", "xİ", "º", "x²"]:
         assert np.frombuffer(encode(part), "<u4").tolist() == model.encode(part, add_special_tokens=False).ids
-    assert split == ["it's", "12", "été"]
+    assert split == ["it's", "12", "İx".lower()]
 
 
 def test_repeated_lines(spark):
